@@ -17,9 +17,11 @@ from .functions import row_hash as row_hash_of
 from .functions import validate_email as email_flag
 from .operators.quality import rejected_sample as sample_of_rejects
 from .operators.quality import summarize_rejects
-from .plans import reports
+from .plans import analytics, checks, deliveries, reports
 from .plans.lakehouse import Lakehouse
 from .plans.staging import SPECS, stage_frame
+from .session import fresh_work_path
+from .sources import raw as raw_sources
 from .sources.raw import read_raw
 
 
@@ -27,10 +29,12 @@ def _lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
     return Lakehouse.for_source(spark, folder)
 
 
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return _lakehouse(spark, folder).tables()
+
+
 def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    lake = _lakehouse(spark, folder)
-    lake.ensure_built()
-    return reports.run_report(name, lake.tables())
+    return reports.run_report(name, _tables(spark, folder))
 
 
 # ---- column cleansing over raw rows ----------------------------------------------
@@ -140,9 +144,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    lake = _lakehouse(spark, folder)
-    lake.ensure_built()
-    return lake.table(name)
+    return _lakehouse(spark, folder).table(name)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,3 +211,122 @@ def product_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "customer_segments")
+
+
+# ---- warehouse checks ------------------------------------------------------------
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Key and length violations of the built warehouse, one row per violation."""
+    return checks.check_constraints(_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_foreign_keys(_tables(spark, folder))
+
+
+def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _lakehouse(spark, folder)
+    return checks.lookup_misses(_tables(spark, folder), lake.staged("orders"),
+                                lake.staged("events"))
+
+
+def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Recreate all staging and warehouse tables empty, in a lakehouse of its own."""
+    lake = Lakehouse(spark, folder, fresh_work_path(spark, "reset"))
+    return lake.reset()
+
+
+def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_sources.extract_sources(spark, folder)
+
+
+# ---- delivery history ------------------------------------------------------------
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return raw_sources.read_all_raw(spark, folder)
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.duplicate_deliveries(_raw(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.late_arrivals(_raw(spark, folder))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.order_status_history(read_raw(spark, folder, "orders"))
+
+
+def payment_retries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.payment_retries(read_raw(spark, folder, "payments"))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.customer_history(_staged(spark, folder, "customers"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.payment_reconciliation(_table(spark, folder, "fact_orders"),
+                                             _staged(spark, folder, "payments"))
+
+
+# ---- analytics -------------------------------------------------------------------
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_daily_active_users(_staged(spark, folder, "events"))
+
+
+def approx_unique_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_unique_customers_monthly(_tables(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_tables(spark, folder))
+
+
+def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_top_pages(_staged(spark, folder, "events"))
+
+
+def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sessionize_events(_staged(spark, folder, "events"))
+
+
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.conversion_funnel(_staged(spark, folder, "events"))
+
+
+def top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_pages(_staged(spark, folder, "events"))
+
+
+def product_views_to_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_views_to_orders(_staged(spark, folder, "events"),
+                                             _tables(spark, folder))
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    return analytics.customer_360(tables, _staged(spark, folder, "customers"),
+                                  _staged(spark, folder, "events"))
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_monthly_revenue(_tables(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_retention(_tables(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rfm_scores(_tables(spark, folder))
+
+
+def co_purchased_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.co_purchased_products(_tables(spark, folder))
+
+
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_identity_resolution(_table(spark, folder, "dim_customer"))

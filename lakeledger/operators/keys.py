@@ -45,3 +45,31 @@ def assign_surrogate_keys(df: DataFrame, order_by: list[str], sk: str,
     return (ranged.join(F.broadcast(offsets), "_sk_pid")
             .withColumn(sk, (start_col + F.col("_sk_off") + F.col("_sk_pos") + 1).cast("long"))
             .drop("_sk_pid", "_sk_pos", "_sk_off"))
+
+
+def running_total_before(df: DataFrame, order_by: list, weight: str, out: str,
+                         num_partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over all rows before this one in ``order_by`` order.
+
+    Distributed prefix sum: rows are range-partitioned on the sort columns
+    and checkpointed, each partition's running sum is a window over that
+    partition alone, and partition offsets come from a per-partition total
+    (one row per partition, broadcast). ``order_by`` may hold Column sort
+    expressions such as ``F.desc(c)``; it must order rows uniquely.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order_by)
+              .withColumn("_rt_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy("_rt_pid").orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = Window.orderBy("_rt_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_rt_pid").agg(F.sum(weight).alias("_rt_total"))
+               .select("_rt_pid", F.coalesce(F.sum("_rt_total").over(before), F.lit(0))
+                       .alias("_rt_off")))
+    return (ranged.withColumn("_rt_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+            .join(F.broadcast(offsets), "_rt_pid")
+            .withColumn(out, (F.col("_rt_off") + F.col("_rt_local")).cast("long"))
+            .drop("_rt_pid", "_rt_local", "_rt_off"))

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ..operators.quality import REJECT_SCHEMA, check_duplicates, check_row_rules
+from ..operators.quality import REJECT_SCHEMA
 from ..schemas import (
     DIMENSIONS,
     FACTS,
@@ -41,7 +41,7 @@ from ..schemas import (
 )
 from ..session import path_exists, work_path
 from . import star
-from .staging import LOAD_SCHEMA, SPECS, stage_frame, write_table
+from .staging import LOAD_SCHEMA, SPECS, check_frame, stage_frame, write_table
 from ..sources.raw import read_raw
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,8 @@ LOG_SCHEMA = StructType([
     StructField("updated", LongType()),
 ])
 
+COMMIT_SCHEMA = StructType(LOG_SCHEMA.fields + [StructField("seq", LongType())])
+
 BUILD_SCHEMA = StructType([StructField("table_name", StringType()),
                            StructField("rows", LongType())])
 
@@ -118,7 +120,7 @@ class Lakehouse:
                 rows, status = write_table(staged, self.staging_path(name), mode)
                 if status == "written":
                     written = self.staged(name)
-                    rejects.append(self._checks(written, name))
+                    rejects.append(check_frame(written, SPECS[name]))
                     if name == "customers":
                         invalid = written.where(~F.col("email_valid")).count()
                         log.info("customers with an invalid email: %d", invalid)
@@ -134,14 +136,6 @@ class Lakehouse:
             .write.mode("overwrite").json(f"{self.root}/staging/_staged")
         return self.spark.createDataFrame(outcomes, LOAD_SCHEMA)
 
-    @staticmethod
-    def _checks(staged: DataFrame, dataset: str) -> DataFrame:
-        spec = SPECS[dataset]
-        found = check_row_rules(staged, spec.name, spec.key, spec.required, spec.ranges)
-        if spec.duplicate_key:
-            found = found.unionByName(check_duplicates(staged, spec.name, spec.duplicate_key))
-        return found
-
     def ensure_staged(self) -> None:
         if not path_exists(self.spark, f"{self.root}/staging/_staged"):
             self.load_staging()
@@ -168,7 +162,7 @@ class Lakehouse:
         """All commit records with their sequence number, or None before the first."""
         if not path_exists(self.spark, self.log_path):
             return None
-        return self.spark.read.schema(LOG_SCHEMA.add("seq", LongType())).json(self.log_path)
+        return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
 
     def last_sequence(self) -> int:
         commits = self.commits()
@@ -194,14 +188,16 @@ class Lakehouse:
 
     def table(self, name: str) -> DataFrame:
         """A published warehouse table; builds the warehouse first if none exists."""
+        return self.tables()[name]
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All published warehouse tables; builds the warehouse first if none exists."""
         paths = self.current_paths()
-        if name not in paths:
+        if not all(name in paths for name in DIMENSIONS + FACTS):
             self.build()
             paths = self.current_paths()
-        return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(paths[name])
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in DIMENSIONS + FACTS}
+        return {name: self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(paths[name])
+                for name in DIMENSIONS + FACTS}
 
     def ensure_built(self) -> None:
         if not self.current_paths():

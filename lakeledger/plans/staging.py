@@ -8,11 +8,10 @@ table holds exactly one row per raw row.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -24,12 +23,8 @@ from ..functions import (
     round_to_int,
     validate_email,
 )
-from ..operators.quality import REJECT_SCHEMA, check_duplicates, check_row_rules
-from ..schemas import STAGING_SCHEMAS, STAGING_TABLES, WIDE_DECIMAL
-from ..sources.raw import read_raw
-
-log = logging.getLogger(__name__)
-
+from ..operators.quality import check_duplicates, check_row_rules
+from ..schemas import STAGING_SCHEMAS, WIDE_DECIMAL
 
 @dataclass(frozen=True)
 class DatasetSpec:
@@ -129,18 +124,6 @@ def check_frame(staged: DataFrame, spec: DatasetSpec) -> DataFrame:
     return rejects
 
 
-def stage_dataset(spark: SparkSession, folder: str, dataset: str) -> tuple[DataFrame, DataFrame]:
-    """Read, clean and check one dataset: ``(staged rows, rejects)``, both lazy."""
-    spec = SPECS[dataset]
-    staged = stage_frame(read_raw(spark, folder, dataset), spec)
-    return staged, check_frame(staged, spec)
-
-
-def invalid_email_count(staged_customers: DataFrame) -> int:
-    """Number of staged customer rows whose email is not well formed (logged by staging)."""
-    return staged_customers.where(~F.col("email_valid")).count()
-
-
 LOAD_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("rows", LongType()),
@@ -160,35 +143,3 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> tuple[int,
     observation = Observation()
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(observation.get["rows"]), "written"
-
-
-def load_staging(spark: SparkSession, folder: str, target: str, mode: str = "overwrite",
-                 rejects_path: str | None = None) -> DataFrame:
-    """Stage all five datasets as ``stg_<name>`` tables under ``target``.
-
-    A table that fails is reported as ``failed`` and the others still run.
-    Rejects of all datasets are written to ``rejects_path`` when given.
-    Returns one row per staging table: ``(table_name, rows, status)``.
-    """
-    outcomes = []
-    all_rejects = []
-    for name in ("customers", "products", "orders", "payments", "events"):
-        table = STAGING_TABLES[name]
-        try:
-            staged, rejects = stage_dataset(spark, folder, name)
-            staged = staged.persist()
-            rows, status = write_table(staged, f"{target}/{table}", mode)
-            if name == "customers":
-                log.info("invalid emails in customers: %d", invalid_email_count(staged))
-            all_rejects.append(rejects)
-            staged.unpersist()
-        except Exception as exc:  # reported; the other tables still load
-            log.error("staging %s failed: %s", table, type(exc).__name__)
-            rows, status = 0, "failed"
-        outcomes.append((table, rows, status))
-    if rejects_path is not None:
-        gathered = spark.createDataFrame([], REJECT_SCHEMA)
-        for r in all_rejects:
-            gathered = gathered.unionByName(r)
-        gathered.write.mode("overwrite").parquet(rejects_path)
-    return spark.createDataFrame(outcomes, LOAD_SCHEMA)

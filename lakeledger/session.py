@@ -80,3 +80,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def data_file(folder: str, table: str) -> str:
     """Location of a named parquet table inside a data folder."""
     return os.path.join(folder, f"{table}.parquet")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value, not by import.
+
+    Per-partition pandas helpers then run on executors that do not have this
+    package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
