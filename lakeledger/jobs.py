@@ -9,6 +9,8 @@ warehouse, later jobs read the published tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from .functions import validate_email as email_flag
 from .operators.quality import rejected_sample as sample_of_rejects
 from .operators.quality import summarize_rejects
 from .plans import analytics, checks, deliveries, reports
+from .plans.incremental import IncrementalLoader
 from .plans.lakehouse import Lakehouse
 from .plans.staging import SPECS, stage_frame
-from .session import fresh_work_path
+from .session import fresh_work_path, work_path
 from .sources import raw as raw_sources
 from .sources.raw import read_raw
 
@@ -330,3 +333,21 @@ def co_purchased_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_identity_resolution(_table(spark, folder, "dim_customer"))
+
+
+# ---- incremental load ------------------------------------------------------------
+
+def _incremental_lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
+    """The lakehouse that receives day-by-day upserts (separate from full refreshes)."""
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    return Lakehouse(spark, folder, work_path(spark, "incremental", digest))
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the deliveries batch day by batch day; inserts and updates per day and table."""
+    return IncrementalLoader(_incremental_lakehouse(spark, folder)).run()
+
+
+def resume_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart the incremental load: committed days are skipped, the rest applied."""
+    return IncrementalLoader(_incremental_lakehouse(spark, folder)).run()
