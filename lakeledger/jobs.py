@@ -23,7 +23,8 @@ from .plans import analytics, checks, deliveries, reports
 from .plans.incremental import IncrementalLoader
 from .plans.lakehouse import Lakehouse
 from .plans.staging import SPECS, stage_frame
-from .session import fresh_work_path, work_path
+from .session import data_file, fresh_work_path, work_path
+from .sources import landing
 from .sources import raw as raw_sources
 from .sources.raw import read_raw
 
@@ -351,3 +352,38 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def resume_load(spark: SparkSession, folder: str) -> DataFrame:
     """Restart the incremental load: committed days are skipped, the rest applied."""
     return IncrementalLoader(_incremental_lakehouse(spark, folder)).run()
+
+
+# ---- landed files ----------------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(data_file(folder, "landing_files"))
+
+
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.read_csv_bodies(_landing(spark, folder))
+
+
+def read_json_array(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.read_json_arrays(_landing(spark, folder))
+
+
+def read_json_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.read_json_envelopes(_landing(spark, folder))
+
+
+def read_json_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.read_json_columns(_landing(spark, folder))
+
+
+def read_xml_events(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.read_xml_records(_landing(spark, folder), "event")
+
+
+def read_xml_autodetect(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.read_xml_records(_landing(spark, folder), None)
+
+
+def read_tolerant(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that are empty or unparseable, kept out of every reader's output."""
+    return landing.quarantined_files(_landing(spark, folder))
