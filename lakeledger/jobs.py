@@ -19,7 +19,7 @@ from .functions import row_hash as row_hash_of
 from .functions import validate_email as email_flag
 from .operators.quality import rejected_sample as sample_of_rejects
 from .operators.quality import summarize_rejects
-from .plans import analytics, checks, deliveries, reports
+from .plans import analytics, checks, deliveries, layout, pipeline, reports
 from .plans.incremental import IncrementalLoader
 from .plans.lakehouse import Lakehouse
 from .plans.staging import SPECS, stage_frame
@@ -387,3 +387,18 @@ def read_xml_autodetect(spark: SparkSession, folder: str) -> DataFrame:
 def read_tolerant(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files that are empty or unparseable, kept out of every reader's output."""
     return landing.quarantined_files(_landing(spark, folder))
+
+
+# ---- layout and the whole run ----------------------------------------------------
+
+def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order fact and product dimension in lookup layouts; the fact read back."""
+    root = fresh_work_path(spark, "clustered")
+    paths = layout.write_clustered(_tables(spark, folder), root)
+    return spark.read.parquet(paths["fact_orders"]).select(
+        "order_id", "customer_sk", "date_sk", "total_amount")
+
+
+def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw deliveries through staging and the warehouse to the ten reports; rows per report."""
+    return pipeline.run_etl(_lakehouse(spark, folder))
