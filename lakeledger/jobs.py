@@ -19,7 +19,7 @@ from .functions import row_hash as row_hash_of
 from .functions import validate_email as email_flag
 from .operators.quality import rejected_sample as sample_of_rejects
 from .operators.quality import summarize_rejects
-from .plans import analytics, checks, deliveries, layout, pipeline, reports
+from .plans import analytics, checks, deliveries, layout, models, pipeline, reports
 from .plans.incremental import IncrementalLoader
 from .plans.lakehouse import Lakehouse
 from .plans.staging import SPECS, stage_frame
@@ -402,3 +402,15 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
 def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Raw deliveries through staging and the warehouse to the ten reports; rows per report."""
     return pipeline.run_etl(_lakehouse(spark, folder))
+
+
+# ---- models ----------------------------------------------------------------------
+
+def kmeans_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavioural customer segments from k-means over order and clickstream features."""
+    return models.kmeans_segments(_tables(spark, folder), _staged(spark, folder, "events"))
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's probability of ordering in the next 30 days."""
+    return models.purchase_propensity(_tables(spark, folder), _staged(spark, folder, "events"))
