@@ -41,6 +41,56 @@ def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reports.run_report(name, _tables(spark, folder))
 
 
+# ---- reference SQL (DuckDB dialect) for jobs over the raw tables -------------------
+# Each statement reads the raw tables as views named raw_customers, raw_orders, ...
+# and states what its job returns; tests compare the job with it.
+
+_SPACE = r"[\s\p{Z}\x{0B}\x{85}]"
+
+VALIDATE_EMAIL_SQL = rf"""
+SELECT src_file, src_line, email,
+       coalesce(regexp_full_match(
+           regexp_replace(email, '^{_SPACE}+|{_SPACE}+$', '', 'g'),
+           '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{{2,}}'), false) AS email_valid
+FROM raw_customers
+"""
+
+INVALID_EMAILS_SQL = f"""
+WITH flagged AS ({VALIDATE_EMAIL_SQL.replace("FROM raw_customers", "")
+                  .replace("SELECT src_file", "SELECT customer_id, src_file")} FROM raw_customers)
+SELECT customer_id, email, src_file, src_line,
+       count(*) OVER (PARTITION BY src_file) AS invalid_in_file
+FROM flagged WHERE NOT email_valid
+"""
+
+CLEAN_CURRENCY_SQL = r"""
+SELECT src_file, src_line, total_amount,
+       coalesce(CASE WHEN regexp_full_match(s, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                     THEN try_cast(s AS DECIMAL(38,10)) END, 0)::DECIMAL(38,10) AS amount
+FROM (SELECT *, regexp_replace(total_amount, '[$€£, ]', '', 'g') AS s FROM raw_orders)
+"""
+
+COERCE_NUMERIC_SQL = rf"""
+SELECT src_file, src_line, duration_seconds,
+       coalesce(CASE WHEN regexp_full_match(s, '[+-]?(\d+\.?\d*|\.\d+)')
+                     THEN try_cast(s AS DECIMAL(38,10)) END, 0)::DECIMAL(38,10) AS duration
+FROM (SELECT *, regexp_replace(duration_seconds, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS s
+      FROM raw_events)
+"""
+
+ROW_HASH_SQL = """
+SELECT src_file, src_line, order_id,
+       md5(coalesce(order_id, 'None') || coalesce(customer_id, 'None')
+           || coalesce(product_id, 'None')
+           || coalesce(CASE WHEN quantity = floor(quantity) AND abs(quantity) < 1e16
+                            THEN CAST(CAST(quantity AS HUGEINT) AS VARCHAR) || '.0'
+                            ELSE CAST(quantity AS VARCHAR) END, 'None')
+           || coalesce(unit_price, 'None') || coalesce(total_amount, 'None')
+           || coalesce(order_date, 'None') || coalesce(order_status, 'None')
+           || coalesce(payment_id, 'None')) AS row_hash
+FROM raw_orders
+"""
+
 # ---- column cleansing over raw rows ----------------------------------------------
 
 def clean_dates_job(spark: SparkSession, folder: str) -> DataFrame:
