@@ -1,4 +1,13 @@
-"""Surrogate keys: dense, unique, positive ``bigint`` values assigned in a sort order.
+"""Surrogate keys: unique, positive ``bigint`` values.
+
+:func:`unique_keys` numbers rows inside the job that writes them: the row's
+partition and position within its (deterministically sorted) partition give
+``monotonically_increasing_id``, so a retried task reproduces its keys and no
+extra pass over the data is needed. The values are unique but not dense.
+
+:func:`assign_surrogate_keys` gives dense keys in a chosen sort order, used
+where the numbering must not depend on how the work was split (incremental
+loads applied in chunks of any size).
 
 A global ``row_number()`` would pull every row into one partition. Instead the
 rows are range-partitioned on the sort columns and sorted within partitions;
@@ -19,6 +28,19 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
+def unique_keys(df: DataFrame, sort_within: list[str], sk: str,
+                start: int | Column = 0) -> DataFrame:
+    """Add ``sk``: unique positive keys above ``start``, assigned in the writing job.
+
+    Rows are sorted within their partitions on ``sort_within`` (which must
+    identify rows uniquely) so that a recomputed partition numbers its rows
+    the same way.
+    """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return (df.sortWithinPartitions(*sort_within)
+            .withColumn(sk, (start_col + F.monotonically_increasing_id() + 1).cast("long")))
+
+
 def assign_surrogate_keys(df: DataFrame, order_by: list[str], sk: str,
                           start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
     """Add ``sk`` = ``start`` + 1-based position of the row in ``order_by`` order.

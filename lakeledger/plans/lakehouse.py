@@ -116,8 +116,9 @@ class Lakehouse:
         for name in DATASET_ORDER:
             table = STAGING_TABLES[name]
             try:
-                staged = stage_frame(read_raw(self.spark, self.source, name), SPECS[name])
-                rows, status = write_table(staged, self.staging_path(name), mode)
+                raw = read_raw(self.spark, self.source, name)
+                rows, status = write_table(stage_frame(raw, SPECS[name]),
+                                           self.staging_path(name), mode, empty_probe=raw)
                 if status == "written":
                     written = self.staged(name)
                     rejects.append(check_frame(written, SPECS[name]))
@@ -244,15 +245,19 @@ class Lakehouse:
             [(name, counts[name]) for name in DIMENSIONS + FACTS], BUILD_SCHEMA)
 
     def verify_keys(self, paths: dict[str, str]) -> None:
-        """Refuse to publish tables with NULL or repeated business or surrogate keys."""
+        """Refuse to publish tables with NULL or repeated business keys or NULL surrogate keys.
+
+        Surrogate keys are unique by construction; business keys are
+        verified with one distinct count per table.
+        """
         for name, path in paths.items():
             sk, key = WAREHOUSE_KEYS[name]
             stats = (self.spark.read.parquet(path)
                      .agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("keys"),
-                          F.count_distinct(key).alias("distinct_keys"),
-                          F.count_distinct(sk).alias("distinct_sks"))
+                          F.count(sk).alias("sks"),
+                          F.count_distinct(key).alias("distinct_keys"))
                      .first())
-            if not (stats["n"] == stats["keys"] == stats["distinct_keys"] == stats["distinct_sks"]):
+            if not (stats["n"] == stats["keys"] == stats["sks"] == stats["distinct_keys"]):
                 raise PublishBlocked(f"{name}: key violations {stats.asDict()}")
 
     def reset(self) -> DataFrame:

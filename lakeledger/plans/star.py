@@ -2,7 +2,10 @@
 
 Every builder is a function from DataFrames to a DataFrame. Dimensions and
 facts keep one row per business key, its latest delivery; surrogate keys are
-dense positions in business-key order. Fact lookups are left joins, so a
+numbered by the job that writes the table (unique, positive, not dense), so
+building a table is one pass over its input. Facts are range-partitioned
+and sorted on ``(date_sk, customer_sk)`` as they are written, so each file
+covers a narrow date range. Fact lookups are left joins, so a
 missing dimension row keeps the fact with a NULL key. Lookups into the large
 customer, product and payment dimensions shuffle on the business key, where
 adaptive execution splits a hot key; the date dimension has one row per
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar_columns, concat_name
 from ..operators.joins import broadcast_if_small
-from ..operators.keys import assign_surrogate_keys
+from ..operators.keys import assign_surrogate_keys, unique_keys
 from ..operators.latest import latest_per_key
 from ..schemas import DELIVERY_ORDER, WAREHOUSE_SCHEMAS
 
@@ -64,14 +67,15 @@ def build_dim_customer(stg_customers: DataFrame, load_ts: dt.datetime) -> DataFr
     latest = latest_per_key(customer_rows(stg_customers), "customer_id")
     dim = latest.withColumns({"created_at": _load_time(load_ts),
                               "updated_at": _load_time(load_ts)})
-    return shape(assign_surrogate_keys(dim, ["customer_id"], "customer_sk"), "dim_customer")
+    return shape(unique_keys(dim, ["customer_id"], "customer_sk"), "dim_customer")
 
 
 def build_dim_product(stg_products: DataFrame, load_ts: dt.datetime) -> DataFrame:
     latest = latest_per_key(product_rows(stg_products), "product_id")
     dim = latest.withColumns({"created_at": _load_time(load_ts),
                               "updated_at": _load_time(load_ts)})
-    return shape(assign_surrogate_keys(dim, ["product_id"], "product_sk"), "dim_product")
+    laid_out = dim.repartitionByRange("category", "product_id")
+    return shape(unique_keys(laid_out, ["category", "product_id"], "product_sk"), "dim_product")
 
 
 def date_attributes(dates: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def build_dim_date(stg_orders: DataFrame) -> DataFrame:
 def build_dim_payment(stg_payments: DataFrame, load_ts: dt.datetime) -> DataFrame:
     latest = latest_per_key(payment_rows(stg_payments), "payment_id")
     dim = latest.withColumn("created_at", _load_time(load_ts))
-    return shape(assign_surrogate_keys(dim, ["payment_id"], "payment_sk"), "dim_payment")
+    return shape(unique_keys(dim, ["payment_id"], "payment_sk"), "dim_payment")
 
 
 def lookup(fact: DataFrame, dim: DataFrame, business_key: str, sk: str,
@@ -106,6 +110,12 @@ def lookup_date(fact: DataFrame, dim_date: DataFrame, ts_column: str) -> DataFra
             .drop("_lk_day", "_lk_date"))
 
 
+def clustered_keys(fact: DataFrame, key: str, sk: str) -> DataFrame:
+    """Cluster a fact on ``(date_sk, customer_sk)`` and number its rows while writing."""
+    ranged = fact.repartitionByRange("date_sk", "customer_sk")
+    return unique_keys(ranged, ["date_sk", "customer_sk", key], sk)
+
+
 def build_fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                       dim_date: DataFrame, dim_payment: DataFrame,
                       load_ts: dt.datetime) -> DataFrame:
@@ -117,7 +127,7 @@ def build_fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, dim_produc
     fact = lookup(fact, dim_payment, "payment_id", "payment_sk")
     fact = lookup_date(fact, dim_date, "order_date")
     fact = fact.withColumn("created_at", _load_time(load_ts))
-    return shape(assign_surrogate_keys(fact, ["order_id"], "order_sk"), "fact_orders")
+    return shape(clustered_keys(fact, "order_id", "order_sk"), "fact_orders")
 
 
 def build_fact_events(stg_events: DataFrame, dim_customer: DataFrame, dim_date: DataFrame,
@@ -128,4 +138,4 @@ def build_fact_events(stg_events: DataFrame, dim_customer: DataFrame, dim_date:
     fact = lookup(latest, dim_customer, "customer_id", "customer_sk", fact_key="user_id")
     fact = lookup_date(fact, dim_date, "event_date")
     fact = fact.withColumn("created_at", _load_time(load_ts))
-    return shape(assign_surrogate_keys(fact, ["event_id"], "event_sk"), "fact_events")
+    return shape(clustered_keys(fact, "event_id", "event_sk"), "fact_events")
