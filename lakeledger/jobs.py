@@ -464,3 +464,8 @@ def kmeans_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's probability of ordering in the next 30 days."""
     return models.purchase_propensity(_tables(spark, folder), _staged(spark, folder, "events"))
+
+
+def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and clickstream features per customer, as the customer models use them."""
+    return models.customer_features(_tables(spark, folder), _staged(spark, folder, "events"))
