@@ -84,32 +84,42 @@ def clean_dates(c: ColumnOrName) -> Column:
     are month first). ISO text keeps its wall clock and drops any offset.
     English month names are accepted as ``March 5, 2024``, ``Mar 5, 2024``
     and ``5 Mar 2024``.
+
+    Layouts of different shapes cannot match the same text, so the text is
+    dispatched on its shape with one ``CASE`` (most common shape first) and
+    only layouts sharing a shape are tried in their order.
     """
     s = strip_spaces(c)
     digits = F.split(s, r"[^0-9]+")
-    tries = []
+    by_shape: dict[str, list[Column]] = {}
     for shape, order in NUMERIC_DATE_FORMATS:
         fields = {name: digits.getItem(i) for i, name in enumerate(order)}
-        tries.append(F.when(s.rlike(f"^{shape}$"), _timestamp(
+        by_shape.setdefault(shape, []).append(_timestamp(
             fields["y"], fields["M"], fields["d"],
-            fields.get("H"), fields.get("m"), fields.get("s"))))
-    # yyyyMMdd
-    tries.append(F.when(s.rlike(r"^\d{8}$"), _timestamp(
-        F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))))
-    full = _month_lookup(MONTH_NAMES)
-    short = _month_lookup(MONTH_ABBREVIATIONS)
-    named = r"^([A-Za-z]+) (\d{1,2}), (\d{4})$"
-    word_m = F.lower(F.regexp_extract(s, named, 1))
-    for lookup in (full, short):            # 'MMMM d, yyyy' then 'MMM d, yyyy'
-        tries.append(F.when(s.rlike(named), _timestamp(
-            F.regexp_extract(s, named, 3), F.try_element_at(lookup, word_m),
-            F.regexp_extract(s, named, 2))))
-    day_first = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})$"  # 'd MMM yyyy'
-    tries.append(F.when(s.rlike(day_first), _timestamp(
+            fields.get("H"), fields.get("m"), fields.get("s")))
+    by_shape[r"\d{8}"] = [_timestamp(F.substring(s, 1, 4), F.substring(s, 5, 2),
+                                     F.substring(s, 7, 2))]
+    named = r"^([A-Za-z]+) (\d{1,2}), (\d{4})$"          # 'MMMM d, yyyy' then 'MMM d, yyyy'
+    word = F.lower(F.regexp_extract(s, named, 1))
+    by_shape[named[1:-1]] = [
+        _timestamp(F.regexp_extract(s, named, 3), F.try_element_at(lookup, word),
+                   F.regexp_extract(s, named, 2))
+        for lookup in (_month_lookup(MONTH_NAMES), _month_lookup(MONTH_ABBREVIATIONS))]
+    day_first = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})$"       # 'd MMM yyyy'
+    by_shape[day_first[1:-1]] = [_timestamp(
         F.regexp_extract(s, day_first, 3),
-        F.try_element_at(short, F.lower(F.regexp_extract(s, day_first, 2))),
-        F.regexp_extract(s, day_first, 1))))
-    return F.coalesce(*tries)
+        F.try_element_at(_month_lookup(MONTH_ABBREVIATIONS),
+                         F.lower(F.regexp_extract(s, day_first, 2))),
+        F.regexp_extract(s, day_first, 1))]
+    common = NUMERIC_DATE_FORMATS[3][0]
+    shapes = [common] + [shape for shape in by_shape if shape != common]
+    result = None
+    for shape in shapes:
+        tries = by_shape[shape]
+        value = tries[0] if len(tries) == 1 else F.coalesce(*tries)
+        matches = s.rlike(f"^{shape}$")
+        result = F.when(matches, value) if result is None else result.when(matches, value)
+    return result
 
 
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.

@@ -226,7 +226,7 @@ class Lakehouse:
         counts: dict[str, int] = {}
 
         def save(name: str, df: DataFrame) -> DataFrame:
-            counts[name] = write_table(df, f"{snap}/{name}")[0]
+            counts[name] = write_table(df, f"{snap}/{name}", skip_empty=False)[0]
             return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{snap}/{name}")
 
         customers = save("dim_customer", star.build_dim_customer(stg["customers"], load_ts))

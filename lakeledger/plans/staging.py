@@ -132,16 +132,18 @@ LOAD_SCHEMA = StructType([
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                empty_probe: DataFrame | None = None) -> tuple[int, str]:
+                empty_probe: DataFrame | None = None, skip_empty: bool = True
+                ) -> tuple[int, str]:
     """Write a table unless the input is empty; returns ``(rows written, status)``.
 
     ``mode`` is ``overwrite`` (replace), ``append`` or ``error`` (fail if the
     table exists). An empty input is skipped and leaves the old table in
     place; ``empty_probe`` is a cheaper frame with the same emptiness (such
-    as the raw input of a row-preserving transformation). The row count is
-    observed during the write, not by a second scan.
+    as the raw input of a row-preserving transformation). With
+    ``skip_empty=False`` an empty input is written as an empty table. The row
+    count is observed during the write, not by a second scan.
     """
-    if (empty_probe if empty_probe is not None else df).isEmpty():
+    if skip_empty and (empty_probe if empty_probe is not None else df).isEmpty():
         return 0, "skipped"
     observation = Observation()
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)

@@ -15,6 +15,20 @@ from ..session import data_file
 log = logging.getLogger(__name__)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame scanned into fewer partitions than the cluster has cores.
+
+    A large input already scans into many partitions and is returned as it
+    is; a small one (a single file with one row group) would otherwise run
+    all of its cleaning in one task. The round-robin repartition is
+    deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, dataset: str, *, tolerant: bool = False) -> DataFrame:
     """Read one raw delivery table (``raw_<dataset>``) with its declared schema.
 
@@ -25,7 +39,7 @@ def read_raw(spark: SparkSession, folder: str, dataset: str, *, tolerant: bool =
     schema = RAW_SCHEMAS[dataset]
     path = data_file(folder, RAW_TABLES[dataset])
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spread(spark.read.schema(schema).parquet(path))
     except AnalysisException as exc:
         if not tolerant:
             raise
