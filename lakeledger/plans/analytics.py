@@ -231,8 +231,9 @@ def rfm_scores(tables: dict[str, DataFrame]) -> DataFrame:
     it is computed from the distinct values of each metric with a
     distributed running total, never a window over all customers.
     """
-    dated = (_dated_orders(tables, "date").where(F.col("customer_sk").isNotNull()))
-    latest_day = dated.agg(F.max("date")).first()[0]
+    all_dated = _dated_orders(tables, "date")
+    latest_day = all_dated.agg(F.max("date")).first()[0]
+    dated = all_dated.where(F.col("customer_sk").isNotNull())
     per_customer = (dated.groupBy("customer_sk")
                     .agg(F.max("date").alias("_last"), F.count("order_id").alias("frequency"),
                          F.sum("total_amount").cast("decimal(20,2)").alias("monetary"))
