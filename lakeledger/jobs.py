@@ -41,7 +41,7 @@ def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reports.run_report(name, _tables(spark, folder))
 
 
-# ---- reference SQL (DuckDB dialect) for jobs over the raw tables -------------------
+# ---- equivalent SQL (DuckDB dialect) for jobs over the raw tables -------------------
 # Each statement reads the raw tables as views named raw_customers, raw_orders, ...
 # and states what its job returns; tests compare the job with it.
 
