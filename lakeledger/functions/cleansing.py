@@ -161,9 +161,17 @@ def validate_email(c: ColumnOrName) -> Column:
     return F.coalesce(strip_spaces(c).rlike(EMAIL_PATTERN), F.lit(False))
 
 
+def _not_nan(c: Column) -> Column:
+    """NaN (possible in floating columns) as NULL, like a missing value."""
+    return F.when(~F.isnan(c.cast("double")) | c.isNull(), c)
+
+
 def round_money(c: ColumnOrName, precision: int = 10, scale: int = 2) -> Column:
-    """Round to cents, half away from zero, and fail on values that do not fit."""
-    rounded = F.round(_col(c), scale)
+    """Round to cents, half away from zero, and fail on values that do not fit.
+
+    NaN counts as missing (NULL).
+    """
+    rounded = F.round(_not_nan(_col(c)), scale)
     limit = F.lit(10 ** (precision - scale))
     return F.when(F.abs(rounded) >= limit, F.raise_error(
         F.concat(F.lit(f"value does not fit decimal({precision},{scale}): "),
@@ -172,8 +180,11 @@ def round_money(c: ColumnOrName, precision: int = 10, scale: int = 2) -> Column:
 
 
 def round_to_int(c: ColumnOrName) -> Column:
-    """Round to a whole number, half to even, and fail on values outside ``int``."""
-    rounded = F.bround(_col(c), 0)
+    """Round to a whole number, half to even, and fail on values outside ``int``.
+
+    NaN counts as missing (NULL).
+    """
+    rounded = F.bround(_not_nan(_col(c)), 0)
     return F.when(F.abs(rounded) > F.lit(2147483647), F.raise_error(
         F.concat(F.lit("value does not fit int: "), rounded.cast("string")))
     ).otherwise(rounded.cast("int"))

@@ -48,7 +48,7 @@ def clean_money(c: Column) -> Column:
 
 def round_number_to_cents(c: Column) -> Column:
     """A number (not text) rounded to cents, half away from zero; NULL stays NULL."""
-    return round_money(c.cast(WIDE_DECIMAL))
+    return round_money(F.when(~F.isnan(c.cast("double")), c).cast(WIDE_DECIMAL))
 
 
 def clean_duration(c: Column) -> Column:

@@ -105,6 +105,8 @@ def test_rounding_and_overflow(spark):
     rows = df.select(round_money("m").alias("m"), round_to_int("q").alias("q")).collect()
     assert [(r.m, r.q) for r in rows] == [(Decimal("2.68"), 2), (Decimal("-0.01"), 4),
                                           (None, None)]
+    nan = spark.createDataFrame([(float("nan"),)], "q double")
+    assert nan.select(round_to_int("q"), round_money("q")).first() == (None, None)
     too_big = spark.createDataFrame([(Decimal("123456789.00"),)], "m decimal(38,10)")
     with pytest.raises(Exception):
         too_big.select(round_money("m")).collect()
