@@ -10,6 +10,7 @@ warehouse, later jobs read the published tables.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from .sources import raw as raw_sources
 from .sources.raw import read_raw
 
 
+log = logging.getLogger(__name__)
+
+
 def _lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
     return Lakehouse.for_source(spark, folder)
 
@@ -435,8 +439,17 @@ def read_xml_autodetect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_tolerant(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed files that are empty or unparseable, kept out of every reader's output."""
-    return landing.quarantined_files(_landing(spark, folder))
+    """Landed files that are empty or unparseable, kept out of every reader's output.
+
+    Each quarantined file is logged; the list is written to the work area
+    first so that logging and the returned table agree.
+    """
+    path = fresh_work_path(spark, "quarantine")
+    landing.quarantined_files(_landing(spark, folder)).write.parquet(path)
+    found = spark.read.parquet(path)
+    for row in found.toLocalIterator():
+        log.warning("quarantined %s (%s): %s", row.file_path, row.file_format, row.reason)
+    return found
 
 
 # ---- layout and the whole run ----------------------------------------------------

@@ -23,6 +23,8 @@ Two patterns are used:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,11 +90,18 @@ def current_state(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return latest_per_key(changes, spec.key)
 
 
+def publish(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write a derived table to a fresh folder under ``root`` and read it back."""
+    path = f"{root}/{name}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def orders_current_state(spark: SparkSession, feed: str, root: str,
                          files_per_trigger: int = 1) -> DataFrame:
-    """Current state of every order: its latest delivery, staged."""
+    """Current state of every order (its latest delivery, staged), written under ``root``."""
     stream_latest_deliveries(spark, feed, "orders", root, files_per_trigger)
-    return current_state(spark, root, "orders")
+    return publish(current_state(spark, root, "orders"), root, "current")
 
 
 def revenue_by_hour(spark: SparkSession, feed: str, root: str,
@@ -124,9 +133,10 @@ def events_fact(spark: SparkSession, feed: str, root: str, dim_customer: DataFra
 
     run_available(staged, f"{root}/_checkpoint", batch_writer(f"{root}/changes", apply))
     changes = spark.read.parquet(f"{root}/changes").drop("batch_id")
-    return latest_per_key(changes, "event_id").select(
+    fact = latest_per_key(changes, "event_id").select(
         "event_id", "customer_sk", "date_sk", "event_type", "event_category", "page_visited",
         "duration_seconds", "device_type", "browser")
+    return publish(fact, root, "fact_events")
 
 
 def sessions_from_feed(spark: SparkSession, feed: str, root: str, gap_seconds: int = 1800,
