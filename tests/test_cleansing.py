@@ -143,3 +143,39 @@ def test_calendar_columns(spark):
                      "is_weekend": False, "is_holiday": False}
     assert second["month_name"] == "May      " and second["is_weekend"] is True
     assert second["day_of_week"] == 6
+
+
+PRIMARY = ["%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d %H:%M:%S", "%d-%m-%Y", "%Y/%m/%d"]
+FALLBACK = ["%Y-%m-%dT%H:%M:%S", "%m/%d/%Y %H:%M:%S", "%d/%m/%Y %H:%M:%S", "%m-%d-%Y",
+            "%m.%d.%Y", "%d.%m.%Y", "%Y%m%d", "%B %d, %Y", "%b %d, %Y", "%d %b %Y"]
+
+
+def _python_parse(text):
+    if text is None:
+        return None
+    s = text.strip()
+    if re.fullmatch(r"\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}(Z|[+-]\d{2}:?\d{2})", s):
+        s = re.sub(r"(Z|[+-]\d{2}:?\d{2})$", "", s)
+    for fmt in PRIMARY + FALLBACK:
+        if fmt == "%Y%m%d" and not re.fullmatch(r"\d{8}", s):
+            continue
+        if "%Y" in fmt and fmt != "%Y%m%d" and not re.search(r"(^|\D)\d{4}($|\D)", s):
+            continue
+        try:
+            return dt.datetime.strptime(s, fmt)
+        except ValueError:
+            continue
+    return None
+
+
+def test_clean_dates_matches_python_on_all_delivered_texts(spark, data_root):
+    import os
+    folder = os.path.join(data_root, "sf0.01")
+    texts = set()
+    for table, column in [("raw_orders", "order_date"), ("raw_payments", "payment_date"),
+                          ("raw_events", "event_date")]:
+        texts |= {r[0] for r in spark.read.parquet(f"{folder}/{table}.parquet")
+                  .select(column).distinct().collect()}
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r.s: r.p for r in df.select("s", clean_dates("s").alias("p")).collect()}
+    assert got == {t: _python_parse(t) for t in texts}
