@@ -171,14 +171,25 @@ class Lakehouse:
             return 0
         return int(commits.agg(F.max("seq")).first()[0] or 0)
 
-    def current_paths(self) -> dict[str, str]:
-        """Folder of every warehouse table in the latest commit."""
+    def current_paths(self) -> dict[str, list[str]]:
+        """Folders of every warehouse table in the latest commit.
+
+        A table is one folder after a full build and one folder per insert
+        month after incremental loads; its rows are the union of its folders.
+        """
         commits = self.commits()
         if commits is None:
             return {}
         latest = commits.agg(F.max("seq")).first()[0]
-        rows = commits.where(F.col("seq") == latest).select("table_name", "path").collect()
-        return {r["table_name"]: r["path"] for r in rows if r["path"]}
+        rows = (commits.where((F.col("seq") == latest) & F.col("path").isNotNull())
+                .select("table_name", "path").collect())
+        paths: dict[str, list[str]] = {}
+        for r in rows:
+            paths.setdefault(r["table_name"], []).append(r["path"])
+        return {name: sorted(folders) for name, folders in paths.items()}
+
+    def read_table(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*folders)
 
     def commit(self, records: list[tuple]) -> int:
         """Publish a set of table folders (and batch reports) as the next commit."""
@@ -197,8 +208,7 @@ class Lakehouse:
         if not all(name in paths for name in DIMENSIONS + FACTS):
             self.build()
             paths = self.current_paths()
-        return {name: self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(paths[name])
-                for name in DIMENSIONS + FACTS}
+        return {name: self.read_table(name, paths[name]) for name in DIMENSIONS + FACTS}
 
     def ensure_built(self) -> None:
         if not self.current_paths():
@@ -244,7 +254,7 @@ class Lakehouse:
         return self.spark.createDataFrame(
             [(name, counts[name]) for name in DIMENSIONS + FACTS], BUILD_SCHEMA)
 
-    def verify_keys(self, paths: dict[str, str]) -> None:
+    def verify_keys(self, paths: dict[str, str | list[str]]) -> None:
         """Refuse to publish tables with NULL or repeated business keys or NULL surrogate keys.
 
         Surrogate keys are unique by construction; business keys are
@@ -252,7 +262,8 @@ class Lakehouse:
         """
         for name, path in paths.items():
             sk, key = WAREHOUSE_KEYS[name]
-            stats = (self.spark.read.parquet(path)
+            folders = [path] if isinstance(path, str) else path
+            stats = (self.read_table(name, folders)
                      .agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("keys"),
                           F.count(sk).alias("sks"),
                           F.count_distinct(key).alias("distinct_keys"))

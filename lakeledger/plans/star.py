@@ -29,10 +29,10 @@ def _load_time(load_ts: dt.datetime):
     return F.lit(load_ts).cast("timestamp_ntz")
 
 
-def shape(df: DataFrame, table: str) -> DataFrame:
-    """Select a warehouse table's declared columns, in order and type."""
+def shape(df: DataFrame, table: str, *extra: str) -> DataFrame:
+    """Select a warehouse table's declared columns, in order and type (plus ``extra``)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in WAREHOUSE_SCHEMAS[table].fields])
+                       for f in WAREHOUSE_SCHEMAS[table].fields], *extra)
 
 
 def customer_rows(stg_customers: DataFrame) -> DataFrame:
