@@ -19,12 +19,12 @@ Two patterns are used:
   out-of-order deliveries resolve exactly as in batch processing, and
   results that depend on the whole history (sessions merged by a late
   event, revenue moved by a correction) are derived from that state.
+  Each run compacts the log into a base snapshot of the current state, so
+  reads cost the state plus the micro-batches since the last compaction.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +35,7 @@ from ..operators.sessions import sessions
 from ..plans import star
 from ..plans.staging import SPECS, stage_frame
 from ..schemas import RAW_SCHEMAS
+from ..session import path_exists
 
 
 def delivery_stream(spark: SparkSession, feed: str, dataset: str,
@@ -67,7 +68,44 @@ def _read_log(spark: SparkSession, folder: str, schema_of: DataFrame) -> DataFra
     try:
         return spark.read.parquet(folder)
     except Exception:  # no micro-batch has been written yet
-        return spark.createDataFrame([], schema_of.schema)
+        return spark.createDataFrame([], schema_of.schema).withColumn(
+            "batch_id", F.lit(None).cast("int"))
+
+
+def _latest_base(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted state and the last micro-batch it includes (-1 if none)."""
+    if not path_exists(spark, f"{root}/base"):
+        return None, -1
+    bases = spark.read.parquet(f"{root}/base")
+    upto = bases.agg(F.max("upto")).first()[0]
+    return bases.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def latest_state(spark: SparkSession, root: str, key: str, empty: DataFrame) -> DataFrame:
+    """Latest entry per key: the compacted base plus the micro-batches after it."""
+    base, upto = _latest_base(spark, root)
+    changes = (_read_log(spark, f"{root}/changes", empty)
+               .where(F.col("batch_id") > upto).drop("batch_id"))
+    if base is not None:
+        changes = base.unionByName(changes)
+    return latest_per_key(changes, key)
+
+
+def compact(spark: SparkSession, root: str, key: str, empty: DataFrame) -> DataFrame:
+    """Fold the change log into a new base snapshot and return the current state.
+
+    The snapshot is tagged with the last micro-batch it includes, so later
+    reads skip the older batch folders by partition pruning; nothing is
+    deleted.
+    """
+    upto = _read_log(spark, f"{root}/changes", empty).agg(F.max("batch_id")).first()[0]
+    state = latest_state(spark, root, key, empty)
+    if upto is None:
+        return state
+    path = f"{root}/base/upto={int(upto)}"
+    if not path_exists(spark, path):
+        state.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---- change logs -----------------------------------------------------------------
@@ -81,27 +119,20 @@ def stream_latest_deliveries(spark: SparkSession, feed: str, dataset: str, root:
                   batch_writer(f"{root}/changes", lambda b: latest_per_key(b, spec.key)))
 
 
-def current_state(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """The latest delivery of every key recorded in a change log."""
-    spec = SPECS[dataset]
-    empty = spark.createDataFrame([], stage_frame(
-        spark.createDataFrame([], RAW_SCHEMAS[dataset]), spec).schema)
-    changes = _read_log(spark, f"{root}/changes", empty).drop("batch_id")
-    return latest_per_key(changes, spec.key)
+def _staged_empty(spark: SparkSession, dataset: str) -> DataFrame:
+    return stage_frame(spark.createDataFrame([], RAW_SCHEMAS[dataset]), SPECS[dataset])
 
 
-def publish(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write a derived table to a fresh folder under ``root`` and read it back."""
-    path = f"{root}/{name}/{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def current_state(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    """The latest delivery of every key recorded in a change log (compacted)."""
+    return compact(spark, root, SPECS[dataset].key, _staged_empty(spark, dataset))
 
 
 def orders_current_state(spark: SparkSession, feed: str, root: str,
                          files_per_trigger: int = 1) -> DataFrame:
     """Current state of every order (its latest delivery, staged), written under ``root``."""
     stream_latest_deliveries(spark, feed, "orders", root, files_per_trigger)
-    return publish(current_state(spark, root, "orders"), root, "current")
+    return current_state(spark, root, "orders")
 
 
 def revenue_by_hour(spark: SparkSession, feed: str, root: str,
@@ -132,11 +163,11 @@ def events_fact(spark: SparkSession, feed: str, root: str, dim_customer: DataFra
         return star.lookup_date(looked, dim_date, "event_date")
 
     run_available(staged, f"{root}/_checkpoint", batch_writer(f"{root}/changes", apply))
-    changes = spark.read.parquet(f"{root}/changes").drop("batch_id")
-    fact = latest_per_key(changes, "event_id").select(
+    changes = spark.read.parquet(f"{root}/changes")
+    empty = spark.createDataFrame([], changes.drop("batch_id").schema)
+    return compact(spark, root, "event_id", empty).select(
         "event_id", "customer_sk", "date_sk", "event_type", "event_category", "page_visited",
         "duration_seconds", "device_type", "browser")
-    return publish(fact, root, "fact_events")
 
 
 def sessions_from_feed(spark: SparkSession, feed: str, root: str, gap_seconds: int = 1800,
