@@ -117,8 +117,9 @@ class Lakehouse:
             table = STAGING_TABLES[name]
             try:
                 raw = read_raw(self.spark, self.source, name)
+                probe = read_raw(self.spark, self.source, name, spread_rows=False)
                 rows, status = write_table(stage_frame(raw, SPECS[name]),
-                                           self.staging_path(name), mode, empty_probe=raw)
+                                           self.staging_path(name), mode, empty_probe=probe)
                 if status == "written":
                     written = self.staged(name)
                     rejects.append(check_frame(written, SPECS[name]))

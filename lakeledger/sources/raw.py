@@ -29,17 +29,21 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_raw(spark: SparkSession, folder: str, dataset: str, *, tolerant: bool = False) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, dataset: str, *, tolerant: bool = False,
+             spread_rows: bool = True) -> DataFrame:
     """Read one raw delivery table (``raw_<dataset>``) with its declared schema.
 
     Nothing is inferred: column names and types come from :data:`RAW_SCHEMAS`,
     so a file whose columns differ is read by name and absent columns are NULL.
     With ``tolerant`` a missing source gives an empty table and a logged error.
+    ``spread_rows`` spreads a small scan over the cores (see :func:`spread`);
+    leave it off for cheap probes, counts and filters applied before spreading.
     """
     schema = RAW_SCHEMAS[dataset]
     path = data_file(folder, RAW_TABLES[dataset])
     try:
-        return spread(spark.read.schema(schema).parquet(path))
+        scan = spark.read.schema(schema).parquet(path)
+        return spread(scan) if spread_rows else scan
     except AnalysisException as exc:
         if not tolerant:
             raise
@@ -70,7 +74,7 @@ def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
     for name in RAW_SCHEMAS:
         try:
-            row = (read_raw(spark, folder, name)
+            row = (read_raw(spark, folder, name, spread_rows=False)
                    .agg(F.count(F.lit(1)).alias("rows"),
                         F.count_distinct("src_file").alias("files"))
                    .first())
