@@ -162,3 +162,36 @@ def test_heavy_hitters_error_bound(spark):
             assert value in got
     for value, estimate in got.items():
         assert exact[value] - n / (k + 1) <= estimate <= exact[value]
+
+
+def test_customer_history_splits_hot_customer(spark):
+    from pyspark.sql import Window
+
+    from lakeledger.plans.deliveries import customer_history
+    from lakeledger.plans.star import customer_rows
+
+    rng = random.Random(21)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for n in range(600):
+        cid = "HOT" if n % 2 == 0 else f"C{rng.randint(1, 40)}"
+        landed = base + dt.timedelta(hours=rng.randint(0, 200))
+        line = rng.randint(1, 5)
+        # made-up customer deliveries; some lines land twice
+        rows.append((cid, "Ann", None, f"{cid}@x.com", None, None, "Retail", True,
+                     f"f{landed:%j}", line, landed))
+    schema = ("customer_id string, first_name string, last_name string, email string, "
+              "phone string, registration_date timestamp_ntz, customer_segment string, "
+              "email_valid boolean, src_file string, src_line long, ingested_at timestamp_ntz")
+    staged = spark.createDataFrame(rows, schema)
+    got = sorted(map(tuple, customer_history(staged, num_partitions=6).collect()))
+    order = ["ingested_at", "src_file", "src_line"]
+    w = Window.partitionBy("customer_id").orderBy(*order)
+    plain = (customer_rows(staged).dropDuplicates(["customer_id", "src_file", "src_line"])
+             .select("customer_id", F.row_number().over(w).cast("int").alias("version"),
+                     F.col("ingested_at").alias("valid_from"),
+                     F.lead("ingested_at").over(w).alias("valid_to"),
+                     F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+                     "customer_name", "email", "phone", "registration_date",
+                     "customer_segment"))
+    assert got == sorted(map(tuple, plain.collect()))
