@@ -2,7 +2,7 @@
 
 A plain window partitioned by user puts all of one user's events in one task;
 an automated account holding a tenth of the clickstream would make that one
-task the whole job. Here each user's timeline is cut into day buckets that
+task the whole job. Here each user's timeline is cut into hour buckets that
 are processed in parallel. The only cross-bucket information needed is the
 last event time of the previous non-empty bucket and the number of sessions
 started before the bucket, both computed from one summary row per
@@ -22,7 +22,7 @@ def sessionize(events: DataFrame, user: str, ts: str, gap_seconds: int = 1800) -
     ``gap_seconds``; equal times and a gap of exactly ``gap_seconds`` stay in
     the session.
     """
-    bucketed = events.withColumn("_bucket", F.to_date(ts))
+    bucketed = events.withColumn("_bucket", F.date_trunc("hour", ts))
     in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts)
     summary = bucketed.groupBy(user, "_bucket").agg(F.max(ts).alias("_bucket_last"))
     by_bucket = Window.partitionBy(user).orderBy("_bucket")
