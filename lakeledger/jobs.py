@@ -82,6 +82,11 @@ FROM (SELECT *, regexp_replace(duration_seconds, '^{_SPACE}+|{_SPACE}+$', '', 'g
       FROM raw_events)
 """
 
+EXTRACT_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, count(*) AS rows, count(DISTINCT src_file) AS files "
+    f"FROM raw_{name}"
+    for name in ("customers", "products", "orders", "payments", "events"))
+
 ROW_HASH_SQL = """
 SELECT src_file, src_line, order_id,
        md5(coalesce(order_id, 'None') || coalesce(customer_id, 'None')
