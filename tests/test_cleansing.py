@@ -8,7 +8,6 @@ import re
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeledger.functions import (
     calendar_columns,
