@@ -403,14 +403,20 @@ def _incremental_lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
     return Lakehouse(spark, folder, work_path(spark, "incremental", digest))
 
 
+def _loader(spark: SparkSession, folder: str) -> IncrementalLoader:
+    staging = _lakehouse(spark, folder)
+    staging.ensure_staged()
+    return IncrementalLoader(_incremental_lakehouse(spark, folder), staged_from=staging)
+
+
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the deliveries batch day by batch day; inserts and updates per day and table."""
-    return IncrementalLoader(_incremental_lakehouse(spark, folder)).run()
+    return _loader(spark, folder).run()
 
 
 def resume_load(spark: SparkSession, folder: str) -> DataFrame:
     """Restart the incremental load: committed days are skipped, the rest applied."""
-    return IncrementalLoader(_incremental_lakehouse(spark, folder)).run()
+    return _loader(spark, folder).run()
 
 
 # ---- landed files ----------------------------------------------------------------

@@ -194,3 +194,12 @@ def test_incremental_dimensions_agree_with_full_build(spark, lake, tiny, tmp_pat
     full = sorted(map(tuple, lake.table("dim_customer").select(columns).collect()))
     inc = sorted(map(tuple, house.table("dim_customer").select(columns).collect()))
     assert inc == full
+
+
+def test_incremental_load_from_staging_tables_matches(spark, lake, tiny, tmp_path):
+    fresh = Lakehouse(spark, tiny, str(tmp_path / "fresh"))
+    reused = Lakehouse(spark, tiny, str(tmp_path / "reused"))
+    report_fresh = sorted(map(tuple, IncrementalLoader(fresh).run().collect()))
+    report_reused = sorted(map(tuple, IncrementalLoader(reused, staged_from=lake).run().collect()))
+    assert report_reused == report_fresh
+    assert _state(reused) == _state(fresh)
