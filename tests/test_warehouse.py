@@ -203,3 +203,22 @@ def test_incremental_load_from_staging_tables_matches(spark, lake, tiny, tmp_pat
     report_reused = sorted(map(tuple, IncrementalLoader(reused, staged_from=lake).run().collect()))
     assert report_reused == report_fresh
     assert _state(reused) == _state(fresh)
+
+
+def test_payment_reconciliation(lake):
+    from lakeledger.plans.deliveries import payment_reconciliation
+
+    payments = _latest(_pdf(lake.staged("payments")), "payment_id")
+    payments = payments[payments.order_id.notna()]
+    orders = _pdf(lake.table("fact_orders")).set_index("order_id").total_amount
+    want = {}
+    for oid in set(orders.index) | set(payments.order_id):
+        named = payments[payments.order_id == oid]
+        paid = sum((a for a, st in zip(named.amount, named.status) if st == "Completed"),
+                   Decimal("0"))
+        total = orders.get(oid)
+        want[oid] = (total, len(named), paid, None if total is None else total - paid)
+    got = {r.order_id: (r.order_total, r.payments, r.paid_amount, r.difference)
+           for r in payment_reconciliation(lake.table("fact_orders"),
+                                           lake.staged("payments")).collect()}
+    assert got == want
