@@ -222,3 +222,27 @@ def test_payment_reconciliation(lake):
            for r in payment_reconciliation(lake.table("fact_orders"),
                                            lake.staged("payments")).collect()}
     assert got == want
+
+
+def test_cohort_retention(lake):
+    from lakeledger.plans.analytics import cohort_retention
+
+    fact = _pdf(lake.table("fact_orders"))
+    dates = _pdf(lake.table("dim_date")).set_index("date_sk").date
+    fact = fact[fact.customer_sk.notna() & fact.date_sk.notna()]
+    months = {(sk, dates[d].replace(day=1)) for sk, d in zip(fact.customer_sk, fact.date_sk)}
+    first = {}
+    for sk, m in months:
+        first[sk] = min(first.get(sk, m), m)
+    sizes = {}
+    for m in first.values():
+        sizes[m] = sizes.get(m, 0) + 1
+    active = {}
+    for sk, m in months:
+        c = first[sk]
+        key = (c, (m.year - c.year) * 12 + m.month - c.month)
+        active[key] = active.get(key, 0) + 1
+    want = {k: (sizes[k[0]], n, n / sizes[k[0]]) for k, n in active.items()}
+    got = {(r.cohort_month, r.months_since): (r.cohort_size, r.active, r.retention)
+           for r in cohort_retention(lake.tables()).collect()}
+    assert got == want
