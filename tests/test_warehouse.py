@@ -246,3 +246,35 @@ def test_cohort_retention(lake):
     got = {(r.cohort_month, r.months_since): (r.cohort_size, r.active, r.retention)
            for r in cohort_retention(lake.tables()).collect()}
     assert got == want
+
+
+def test_rfm_scores(lake):
+    from lakeledger.plans.analytics import rfm_scores
+
+    fact = _pdf(lake.table("fact_orders"))
+    dates = _pdf(lake.table("dim_date")).set_index("date_sk").date
+    dated = fact[fact.date_sk.notna()].copy()
+    dated["date"] = [dates[d] for d in dated.date_sk]
+    latest = dated.date.max()
+    dated = dated[dated.customer_sk.notna()]
+    ids = _pdf(lake.table("dim_customer")).set_index("customer_sk").customer_id
+    per = {}
+    for sk, g in dated.groupby("customer_sk"):
+        per[ids[sk]] = ((latest - g.date.max()).days, len(g), sum(g.total_amount))
+    n = len(per)
+
+    def score(values, smaller_better):
+        out = {}
+        for cid, v in values.items():
+            better = sum(1 for w in values.values() if (w < v if smaller_better else w > v))
+            out[cid] = 6 - (1 + (5 * better) // n)
+        return out
+
+    r = score({c: v[0] for c, v in per.items()}, True)
+    f = score({c: v[1] for c, v in per.items()}, False)
+    m = score({c: v[2] for c, v in per.items()}, False)
+    want = {c: (v[0], v[1], v[2], r[c], f[c], m[c]) for c, v in per.items()}
+    got = {row.customer_id: (row.recency_days, row.frequency, row.monetary, row.r_score,
+                             row.f_score, row.m_score)
+           for row in rfm_scores(lake.tables()).collect()}
+    assert got == want
