@@ -278,3 +278,30 @@ def test_rfm_scores(lake):
                              row.f_score, row.m_score)
            for row in rfm_scores(lake.tables()).collect()}
     assert got == want
+
+
+def test_conversion_funnel_and_top_pages(lake):
+    from lakeledger.plans.analytics import conversion_funnel, top_pages
+
+    events = _latest(_pdf(lake.staged("events")), "event_id").reset_index()
+    timed = events[events.event_date.notna()].copy()
+    timed["day"] = [t.date() for t in timed.event_date]
+    want = {}
+    for day, g in timed.groupby("day"):
+        users = {k: set(g[(g.event_type == k) & g.user_id.notna()].user_id)
+                 for k in ("view", "add_to_cart", "purchase")}
+        v, c, b = (len(users[k]) for k in ("view", "add_to_cart", "purchase"))
+        want[day] = (v, c, b, (b / v) if v else None)
+    got = {r.event_day: (r.viewers, r.carters, r.buyers, r.conversion)
+           for r in conversion_funnel(lake.staged("events")).collect()}
+    assert got == want
+
+    pages = events[events.page_visited.notna()].copy()
+    pages["page"] = [p.split("?", 1)[0] for p in pages.page_visited]
+    counts = pages.groupby("page").size().sort_values(ascending=False)
+    top = list(top_pages(lake.staged("events")).collect())
+    assert [r.events for r in top] == list(counts.iloc[:len(top)])
+    for r in top:
+        g = pages[pages.page == r.page]
+        assert r.viewers == g.user_id.dropna().nunique()
+        assert abs(r.avg_duration - g.duration_seconds.astype(float).mean()) < 1e-9
