@@ -305,3 +305,38 @@ def test_conversion_funnel_and_top_pages(lake):
         g = pages[pages.page == r.page]
         assert r.viewers == g.user_id.dropna().nunique()
         assert abs(r.avg_duration - g.duration_seconds.astype(float).mean()) < 1e-9
+
+
+def test_product_views_and_category_revenue(lake):
+    from lakeledger.plans.analytics import category_monthly_revenue, product_views_to_orders
+
+    tables = lake.tables()
+    events = _latest(_pdf(lake.staged("events")), "event_id").reset_index()
+    products = _pdf(tables["dim_product"])
+    fact = _pdf(tables["fact_orders"])
+    views = events[(events.event_type == "view") & events.page_visited.notna()].copy()
+    views["pid"] = [p.split("?", 1)[0][len("/product/"):] if p.split("?", 1)[0].startswith(
+        "/product/") else None for p in views.page_visited]
+    want = {}
+    for pid, sk in zip(products.product_id, products.product_sk):
+        v = views[views.pid == pid]
+        orders = int((fact.product_sk == sk).sum())
+        want[pid] = (len(v), v.user_id.dropna().nunique(), orders,
+                     (len(v) / orders) if orders else None)
+    got = {r.product_id: (r.views, r.viewers, r.orders, r.views_per_order)
+           for r in product_views_to_orders(lake.staged("events"), tables).collect()}
+    assert got == want
+
+    dates = _pdf(tables["dim_date"]).set_index("date_sk")
+    category = products.set_index("product_sk").category
+    dated = fact[fact.product_sk.notna() & fact.date_sk.notna()]
+    expected = {}
+    for row in dated.itertuples():
+        d = dates.loc[row.date_sk]
+        key = (int(d.year), int(d.month), category[row.product_sk])
+        o, u, r = expected.get(key, (0, 0, Decimal("0")))
+        expected[key] = (o + 1, u + (0 if pd.isna(row.quantity) else int(row.quantity)),
+                         r + row.total_amount)
+    got = {(r.year, r.month, r.category): (r.orders, r.units, r.revenue)
+           for r in category_monthly_revenue(tables).collect()}
+    assert got == expected
