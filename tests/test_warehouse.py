@@ -340,3 +340,40 @@ def test_product_views_and_category_revenue(lake):
     got = {(r.year, r.month, r.category): (r.orders, r.units, r.revenue)
            for r in category_monthly_revenue(tables).collect()}
     assert got == expected
+
+
+def test_customer_identity_resolution(lake):
+    import re
+
+    from lakeledger.plans.analytics import customer_identity_resolution
+
+    dim = _pdf(lake.table("dim_customer"))
+    pattern = re.compile(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}")
+    parent = {c: c for c in dim.customer_id}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    owners = {}
+    for cid, email, phone in zip(dim.customer_id, dim.email, dim.phone):
+        values = []
+        if email is not None and pattern.fullmatch(email.strip()):
+            values.append("e:" + email.strip().lower())
+        digits = re.sub(r"[^0-9]", "", phone or "")
+        if len(digits) >= 7:
+            values.append("p:" + digits)
+        for v in values:
+            if v in owners:
+                a, b = find(owners[v]), find(cid)
+                parent[max(a, b)] = min(a, b)
+            else:
+                owners[v] = cid
+    groups = {}
+    for c in dim.customer_id:
+        groups.setdefault(find(c), []).append(c)
+    want = {c: (min(g), len(g)) for g in groups.values() for c in g}
+    got = {r.customer_id: (r.identity_id, r.identity_size)
+           for r in customer_identity_resolution(lake.table("dim_customer")).collect()}
+    assert got == want
