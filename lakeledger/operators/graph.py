@@ -1,12 +1,4 @@
-"""Connected components of entities linked through shared attribute values.
-
-Entities sharing a value are not linked pairwise (a value shared by a third
-of all entities would emit a quadratic number of edges). The graph is kept
-bipartite, entity to value, and minimum labels are propagated in both
-directions with partially aggregated ``groupBy`` steps until no label
-changes. Each round is checkpointed to cut the lineage; the number of rounds
-grows with the graph's diameter, not its size.
-"""
+"""Connected components: of a graph given as edges, or of entities that share values."""
 
 from __future__ import annotations
 
@@ -16,31 +8,55 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(entities: DataFrame, links: DataFrame, entity: str,
-                         value: str, max_rounds: int = 100) -> DataFrame:
-    """Label each entity with the smallest entity id of its component.
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable vertex for every vertex of ``edges(src, dst)``: (vertex, component).
 
-    ``entities`` has one row per entity; ``links`` has ``(entity, value)``
-    rows. Returns ``(entity, component)``.
+    Alternates two star operations until nothing changes: every vertex first links its
+    larger neighbours, then its smaller ones, to the smallest vertex it knows. The number of
+    rounds grows with the logarithm of the graph's diameter, and the edge table never grows.
+    Minima are aggregated before they are shuffled, so a vertex with very many neighbours
+    needs no task of its own. Each round is checkpointed, which cuts the lineage. Edges with
+    a null end are ignored; an edge from a vertex to itself makes it its own component.
     """
-    checkpoint_root(entities.sparkSession)
-    edges = links.select(F.col(entity).alias("e"), F.col(value).alias("v")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = entities.select(F.col(entity).alias("e"), F.col(entity).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        value_labels = (edges.join(labels, "e").groupBy("v")
-                        .agg(F.min("label").alias("vlabel")))
-        offered = (edges.join(value_labels, "v").groupBy("e")
-                   .agg(F.min("vlabel").alias("offer")))
-        updated = (labels.join(offered, "e", "left")
-                   .select("e", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("e", "label")
-        if changed == 0:
+    checkpoint_root(edges.sparkSession)
+    named = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(
+        "a is not null and b is not null")
+    loops = named.where("a = b").select(F.col("a").alias("vertex")).distinct()
+    links = (named.where("a <> b")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select(
+            "a", F.least("a", "m").alias("m"))
+        large = (both.join(nearest, "a").where("b > a and b <> m")
+                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        links = (large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), "m")
+                 .unionAll(lowest.select("a", "m")).distinct()
+                 .withColumnRenamed("m", "b").checkpoint())
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
+        state = now
+    found = links.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    roots = found.select(F.col("component").alias("vertex")).distinct()
+    alone = loops.unionAll(roots).distinct().join(found, "vertex", "left_anti")
+    return found.unionAll(alone.select("vertex", F.col("vertex").alias("component")))
+
+
+def connected_components(entities: DataFrame, links: DataFrame, entity: str,
+                         value: str) -> DataFrame:
+    """Label each entity with the smallest entity id of its component: (entity, component).
+
+    ``entities`` has one row per entity; ``links`` has ``(entity, value)`` rows. Entities that
+    share a value are linked to the smallest of them, never pairwise, so a value shared by a
+    third of all entities adds no more edges than it has rows.
+    """
+    first = (links.where(F.col(value).isNotNull()).groupBy(value)
+             .agg(F.min(entity).alias("dst")))
+    edges = links.join(first, value).select(F.col(entity).alias("src"), "dst")
+    found = edge_components(edges).withColumnRenamed("vertex", entity)
+    return entities.select(entity).join(found, entity, "left").select(
+        entity, F.coalesce("component", entity).alias("component"))
