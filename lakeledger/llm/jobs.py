@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm.labelled import fold
 from lakeledger.llm.quality import score_quality, train_quality
+from lakeledger.llm.repeats import remove_repeats
 from lakeledger.llm.simhash import near_duplicates
 from lakeledger.llm.toxicity import score_toxicity, train_toxicity
 from lakeledger.session import data_file
@@ -44,3 +45,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all repeated 400-byte strings are cut."""
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.expr("aggregate(removed, 0L, (n, run) -> n + run.end - run.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
