@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.llm.decontamination import leaked_passages
 from lakeledger.llm.labelled import fold
+from lakeledger.llm.mixing import mix_documents
 from lakeledger.llm.quality import score_quality, train_quality
 from lakeledger.llm.repeats import remove_repeats
 from lakeledger.llm.simhash import near_duplicates
@@ -54,3 +56,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.expr("aggregate(removed, 0L, (n, run) -> n + run.end - run.start)").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, with edit distance and place in words."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    leaks = leaked_passages(documents, _table(spark, folder, "benchmark"))
+    return (documents.select("doc_id", F.xxhash64("text").alias("text_key"))
+            .join(leaks, "text_key").drop("text_key"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a training mix takes of every document."""
+    return mix_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")

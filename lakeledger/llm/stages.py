@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.llm.decontamination import without_leaks
 from lakeledger.llm.jobs import QUALITY_THRESHOLD
+from lakeledger.llm.mixing import mix_documents
 from lakeledger.llm.quality import score_quality, train_quality
+from lakeledger.llm.repeats import remove_repeats
 from lakeledger.llm.simhash import one_per_group
 from lakeledger.session import data_file
 
@@ -21,3 +24,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     return one_per_group(docs)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the passages they share or repeat; those left empty go.
+
+    Characters that a cut went through are dropped with the passage.
+    """
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.replace(
+        F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    return (remove_repeats(docs).withColumn("text", text)
+            .withColumn("n_chars", F.length("text").cast("long"))
+            .where("size(removed) = 0 or n_chars > 0").select(*docs.columns))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that contain no benchmark item."""
+    return without_leaks(docs, spark.read.parquet(data_file(folder, "benchmark")))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """How many copies and words of each document the training mix takes."""
+    return mix_documents(docs)
