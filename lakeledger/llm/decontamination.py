@@ -4,8 +4,8 @@ Texts are compared as sequences of words without case and punctuation. An item c
 contained if some passage is within 20% of the item's words in edit distance.
 
 1. Passages of every item's length are considered at every word. Those that share too few
-   word pairs with the benchmark to be within the distance are skipped; of neighbouring
-   passages only the best placed go on.
+   word pairs with items of that length to be within the distance are skipped; of
+   neighbouring passages only the best placed go on.
 2. A random walk embeds each passage and item: it repeats or advances along the words by coin
    flips that depend on the word, so nearby sequences soon walk in step again and edit
    distance becomes Hamming distance.
@@ -43,6 +43,11 @@ PAIR_BITS = 1 << 23
 WORD_BYTES = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
 
 
+def pair_slots(pairs: np.ndarray, size: int = 0) -> np.ndarray:
+    """Places of word pairs in the bit table; with ``size``, of pairs of items that long."""
+    return (mix(pairs + np.uint64(size)) % np.uint64(PAIR_BITS)).astype(np.int64)
+
+
 def edits_allowed(words: int) -> int:
     return int(words * MAX_EDITS)
 
@@ -131,8 +136,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
             rows = [i for i, w in enumerate(words) if len(w) >= MIN_WORDS]
             words = [words[i] for i in rows]
             keys = sketch(words).view(np.int64)
-            pairs = [(rolling_hashes(w, 2) % np.uint64(PAIR_BITS)).astype(np.int32)
-                     for w in words]
+            pairs = [np.concatenate([pair_slots(rolling_hashes(w, 2), size)
+                                     for size in (0, len(w))]) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item_id").take(pa.array(rows, pa.int64())), _codes(words),
                  pa.array(keys.tolist(), pa.list_(pa.int64())),
@@ -176,8 +181,8 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for block in text_blocks(batch.column("text")):
                 words = find_words(block.data, block.offsets, WORD_BYTES)
                 codes = span_hashes(lower_ascii(block.data), words.starts, words.ends)
-                hits = table[(rolling_hashes(codes, 2) % np.uint64(PAIR_BITS)).astype(np.int64)]
-                sums = np.concatenate([[0], np.cumsum(hits)])
+                pairs = rolling_hashes(codes, 2)
+                sums = np.concatenate([[0], np.cumsum(table[pair_slots(pairs)])])
                 dense = np.flatnonzero(sums[least:] - sums[:len(sums) - least] >= share)
                 texts = np.unique(np.searchsorted(words.bounds, dense, side="right") - 1)
                 # A dense run may begin in the text before the one that holds the passage.
@@ -188,7 +193,8 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         if size > b - a:
                             break
                         slack = edits_allowed(size)
-                        for start in best_placed(hits[a:b - 1], size).tolist():
+                        for start in best_placed(
+                                table[pair_slots(pairs[a:b - 1], size)], size).tolist():
                             begin = max(0, start - slack)
                             found.append((keys[block.first + text], begin))
                             passages.append(codes[a + start:a + start + size])
@@ -203,7 +209,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     keyed = documents.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")
     passages = keyed.mapInArrow(
         scan, "text_key long, begin int, words binary, keys array<long>").withColumn(
-        "passage", F.xxhash64("text_key", "begin", "words")).dropDuplicates(["passage"]).checkpoint()
+        "passage", F.xxhash64("text_key", "begin", "words", "keys")).dropDuplicates(["passage"]).checkpoint()
     met = (passages.select("passage", F.explode("keys").alias("key"))
            .join(items.select("item_id", F.explode("item_keys").alias("key")), "key")
            .select("passage", "item_id").distinct())

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.groups import whole_groups
+from lakeledger.llm.stored import stored
 from lakeledger.llm.textblocks import extended
 from lakeledger.operators.graph import edge_components
 from lakeledger.session import checkpoint_root
@@ -161,33 +162,43 @@ def near_links(fingerprints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
             .mapInArrow(link, "src long, dst long").distinct())
 
 
+def _classes(printed: DataFrame, radius: int) -> DataFrame:
+    """Component and its smallest document id for every fingerprint."""
+    smallest = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).checkpoint()
+    groups = edge_components(near_links(smallest, radius)).select(
+        F.col("vertex").alias("fingerprint"), "component")
+    grouped = smallest.join(groups, "fingerprint", "left").select(
+        "fingerprint", "low", F.coalesce("component", "fingerprint").alias("component"))
+    ids = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
+    return grouped.join(ids, "component").select("fingerprint", "component_id", "component")
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
                     radius: int = MAX_BITS) -> DataFrame:
-    """Every input row with ``fingerprint``, ``component_id`` and ``component`` appended.
+    """Near-duplicate groups: (doc_id, fingerprint, component_id, component), a row per document.
 
     ``component_id`` is the smallest ``doc_id`` among the documents reachable over links of at
     most ``radius`` differing bits, itself included; it is null if none of them has an id.
-    ``component`` is the smallest fingerprint among them and never null.
-    Null and empty texts share fingerprint zero and are linked like any others. The rows are
-    written once to the checkpoint folder, so texts are read and hashed a single time.
+    ``component`` is the smallest fingerprint among them and never null. Null and empty texts
+    share fingerprint zero and are linked like any others.
     """
     checkpoint_root(documents.sparkSession)
-    printed = with_fingerprints(documents.drop("component_id", "component"), words).checkpoint()
-    smallest = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).checkpoint()
-    groups = edge_components(near_links(smallest, radius)).select(
-        F.col("vertex").alias("fingerprint"), "component")
-    grouped = smallest.join(groups, "fingerprint", "left").select(
-        "fingerprint", "low", F.coalesce("component", "fingerprint").alias("component"))
-    ids = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
-    classes = grouped.join(ids, "component").select("fingerprint", "component_id", "component")
-    return printed.join(classes, "fingerprint").select(
-        *printed.columns, "component_id", "component")
+    printed = with_fingerprints(documents.select("doc_id", "text"), words).drop("text").checkpoint()
+    return printed.join(_classes(printed, radius), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "component")
 
 
 def one_per_group(documents: DataFrame, words: int = SHINGLE_WORDS,
                   radius: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id (nulls last)."""
-    kept = documents.columns
-    grouped = near_duplicates(documents, words, radius)
-    return (grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .dropDuplicates(["component"]).select(*kept))
+    """One document of each near-duplicate group: that with the smallest id (nulls last).
+
+    The documents are written once with a row number, so groups are formed without their
+    texts, and of rows with equal ids exactly one stays.
+    """
+    rows = stored(with_fingerprints(documents.withColumn(
+        "row_in_table", F.monotonically_increasing_id()), words), "fingerprints")
+    printed = rows.select("fingerprint", "doc_id", "row_in_table")
+    first = (printed.join(_classes(printed, radius), "fingerprint").groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_in_table")).alias("kept"))
+             .select("kept.row_in_table"))
+    return rows.join(first, "row_in_table", "left_semi").select(*documents.columns)
