@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm.decontamination import leaked_passages
 from lakeledger.llm.labelled import fold
+from lakeledger.llm.language import score_language
+from lakeledger.llm.licences import scan_licences
 from lakeledger.llm.mixing import mix_documents
+from lakeledger.llm.neighbours import nearest
+from lakeledger.llm.pages import extract_text, train_pages
 from lakeledger.llm.quality import score_quality, train_quality
 from lakeledger.llm.repeats import remove_repeats
 from lakeledger.llm.simhash import near_duplicates
@@ -70,3 +74,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a training mix takes of every document."""
     return mix_documents(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licences(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth."""
+    return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_text(pages, train_pages(pages)).select(
+        "page_id", "url", F.col("main_text").alias("text"),
+        F.length("main_text").cast("long").alias("n_chars"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine folds out of ten."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_language(documents, documents.where(fold("doc_id", 10) != 0))
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens",
+                         "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

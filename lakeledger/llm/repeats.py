@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.groups import whole_groups
+from lakeledger.llm.stored import stored
 from lakeledger.llm.textblocks import TextBlock, extended, mix, text_blocks
 from lakeledger.session import checkpoint_root
 
@@ -42,7 +43,7 @@ _PLACE_BITS = np.uint64(28)
 #: Different surroundings of one anchor content that one task compares at most.
 GROUP_LIMIT = 20_000
 
-ANCHOR_FIELDS = "text_key long, core long, around long, at int, first int, last int"
+ANCHOR_FIELDS = "text_key long, core long, around long, at int, first int, last int, copies long"
 
 
 def find_anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
@@ -82,14 +83,16 @@ def find_anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
 def anchors(texts: DataFrame) -> DataFrame:
     """Anchors of ``texts(text_key, text)``: hashes of the common core and of everything around.
 
-    ``first`` and ``last`` are how many bytes before the anchor its strings start.
+    ``first`` and ``last`` are how many bytes before the anchor its strings start. Equal texts
+    of a batch are scanned once and counted in ``copies``.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            keys = batch.column("text_key").to_numpy()
-            for block in text_blocks(batch.column("text")):
+            keys, rows, copies = np.unique(batch.column("text_key").to_numpy(),
+                                           return_index=True, return_counts=True)
+            for block in text_blocks(batch.column("text").take(pa.array(rows))):
                 row, place, first, last = find_anchors(block)
                 raw = block.data.tobytes()
                 core = [digest(raw[p:p + CORE]) for p in place.tolist()]
@@ -102,7 +105,8 @@ def anchors(texts: DataFrame) -> DataFrame:
                     pa.array((place - block.offsets[row]).astype(np.int32)),
                     pa.array((place - first).astype(np.int32)),
                     pa.array((place - last).astype(np.int32)),
-                ], ["text_key", "core", "around", "at", "first", "last"])
+                    pa.array(copies[block.first + row]),
+                ], ["text_key", "core", "around", "at", "first", "last", "copies"])
 
     return texts.mapInArrow(scan, ANCHOR_FIELDS)
 
@@ -182,17 +186,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     string starts, counted from the start of the text.
     """
     checkpoint_root(texts.sparkSession)
-    found = anchors(texts).checkpoint()
-    cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("low"),
+    found = stored(anchors(texts), "anchors")
+    cores = found.groupBy("core").agg(F.sum("copies").alias("n"), F.min("around").alias("low"),
                                       F.max("around").alias("high")).where("n > 1")
     shared = found.join(cores.select("core", (F.col("low") == F.col("high")).alias("equal")),
-                        "core").checkpoint()
+                        "core")
+    shared = stored(shared, "shared-anchors")
     whole = F.array("last", "first")
     equal = shared.where("equal").select("text_key", "at", whole.alias("runs")).distinct()
 
     mixed = shared.where("not equal")
     around = mixed.groupBy("core", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("one"))
+        F.sum("copies").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("one"))
     wanted = around.select("core", "around", "n", "one.*")
     by_text = wanted.groupBy("text_key").agg(F.collect_list(
         F.struct("core", "around", "n", "at", "first", "last")).alias("wanted"))
