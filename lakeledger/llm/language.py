@@ -28,10 +28,10 @@ from lakeledger.llm.textblocks import (
     text_blocks,
 )
 
-DEPTH = 3
-#: Deepest contexts are kept for this many byte sequences, most frequent first; rarer ones are
-#: predicted by shallower contexts, whose counts cover everything.
-TREE_SEQUENCES = 2_000_000
+DEPTH = 4
+#: Contexts of each depth over two are kept for this many byte sequences, most frequent first;
+#: rarer ones are predicted by shallower contexts, whose counts cover everything.
+TREE_SEQUENCES = 700_000
 #: Words whose counts every task holds; those of rarer words are joined.
 COMMON_WORDS = 500_000
 END = 0
@@ -40,17 +40,17 @@ _SCAN_BYTES = 1 << 20
 
 
 def byte_sequences(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with its three predecessors as one number, and every text's bounds.
+    """Each byte with its four predecessors as one number, and every text's bounds.
 
     A text starts after zero bytes and ends with one, which is coded too.
     """
     sizes = np.diff(block.offsets)
-    padded = np.zeros(len(block.data) + DEPTH * (block.rows + 1), dtype=np.uint32)
+    padded = np.zeros(len(block.data) + DEPTH * (block.rows + 1), dtype=np.uint64)
     shift = DEPTH * np.repeat(np.arange(1, block.rows + 1), sizes)
     padded[np.arange(len(block.data)) + shift] = block.data
     codes = padded[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
-        codes |= padded[DEPTH - back:len(padded) - back] << np.uint32(8 * back)
+        codes |= padded[DEPTH - back:len(padded) - back] << np.uint64(8 * back)
     bounds = block.offsets + np.arange(block.rows + 1)
     first = np.repeat(block.offsets[:-1] + DEPTH * np.arange(block.rows) - bounds[:-1], sizes + 1)
     return codes[np.arange(bounds[-1]) + first], bounds
@@ -84,25 +84,24 @@ class ContextTree:
                 nodes = depths[depth]
                 if not len(nodes.keys):
                     continue
-                key = (codes & np.uint32(2**(8 * depth + 8) - 1)) >> np.uint32(8 - known)
+                key = (codes & np.uint64(2**(8 * depth + 8) - 1)) >> np.uint64(8 - known)
                 at = np.minimum(np.searchsorted(nodes.keys, key), len(nodes.keys) - 1)
                 seen = nodes.keys[at] == key
                 own, stop = nodes.one[at], nodes.stop[at]
                 chance = np.where(seen, np.where(below, stop * own + (1 - stop) * chance, own),
                                   chance)
                 below |= seen
-            bit = (codes >> np.uint32(7 - known)) & np.uint32(1)
+            bit = (codes >> np.uint64(7 - known)) & np.uint64(1)
             total += np.log10(np.where(bit == 1, chance, 1 - chance))
         return total
 
 
-def build_tree(deepest: tuple[np.ndarray, np.ndarray],
-               shallower: tuple[np.ndarray, np.ndarray]) -> ContextTree:
-    """Weighted tree from sorted (sequence, count) arrays of four and of three bytes."""
-    grams = {DEPTH: deepest, DEPTH - 1: shallower}
-    for depth in range(DEPTH - 2, -1, -1):
+def build_tree(counted: dict[int, tuple[np.ndarray, np.ndarray]]) -> ContextTree:
+    """Weighted tree from sorted (sequence, count) arrays for the context depths 2 and more."""
+    grams = dict(counted)
+    for depth in (1, 0):
         codes, counts = grams[depth + 1]
-        short, place = np.unique(codes & np.uint32(2**(8 * depth + 8) - 1), return_inverse=True)
+        short, place = np.unique(codes & np.uint64(2**(8 * depth + 8) - 1), return_inverse=True)
         grams[depth] = short, np.bincount(place, weights=counts, minlength=len(short))
     levels = []
     for known in range(8):
@@ -110,16 +109,18 @@ def build_tree(deepest: tuple[np.ndarray, np.ndarray],
         below: tuple[np.ndarray, np.ndarray] | None = None
         for depth in range(DEPTH, -1, -1):
             codes, counts = grams[depth]
-            keys, place = np.unique(codes >> np.uint32(8 - known), return_inverse=True)
-            bit = ((codes >> np.uint32(7 - known)) & np.uint32(1)).astype(np.float64)
+            keys, place = np.unique(codes >> np.uint64(8 - known), return_inverse=True)
+            bit = ((codes >> np.uint64(7 - known)) & np.uint64(1)).astype(np.float64)
             ones = np.bincount(place, weights=counts * bit, minlength=len(keys))
             zeros = np.bincount(place, weights=counts * (1 - bit), minlength=len(keys))
             own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi)
                    - _log_gamma(zeros + ones + 1))
             both = own
             if below is not None and len(keys):
-                parent = np.searchsorted(keys, below[0] & np.uint32(2**(8 * depth + known) - 1))
-                children = np.bincount(parent, weights=below[1], minlength=len(keys))
+                above = below[0] & np.uint64(2**(8 * depth + known) - 1)
+                parent = np.minimum(np.searchsorted(keys, above), len(keys) - 1)
+                children = np.bincount(parent, weights=np.where(keys[parent] == above, below[1], 0),
+                                       minlength=len(keys))
                 both = np.logaddexp(own, children) - np.log(2)
             stop = np.exp(np.minimum(own - np.log(2) - both, 0)) if both is not own else (
                 np.ones(len(keys)))
@@ -173,10 +174,11 @@ def score_language(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = _counted(training)
     sequences, words = counts.where("kind = 'bytes'"), counts.where("kind = 'word'")
-    tree = build_tree(
-        _arrays(sequences.orderBy(F.desc("n"), "code").limit(TREE_SEQUENCES), np.uint32),
-        _arrays(sequences.groupBy(F.expr("code & 16777215").alias("code"))
-                .agg(F.sum("n").alias("n")), np.uint32))
+    tree = build_tree({
+        depth: _arrays(sequences.groupBy(F.expr(f"code & {2**(8 * depth + 8) - 1}").alias("code"))
+                       .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code")
+                       .limit(TREE_SEQUENCES if depth > 2 else 2**24), np.uint64)
+        for depth in range(2, DEPTH + 1)})
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common, often = _arrays(words.orderBy(F.desc("n"), "code").limit(COMMON_WORDS), np.int64)
     gains = np.log10(often + SMOOTHING)

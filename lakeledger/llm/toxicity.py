@@ -75,8 +75,8 @@ def find_sentences(block: TextBlock) -> Sentences:
     starts, ends = np.zeros(bounds[-1], dtype=np.int64), np.zeros(bounds[-1], dtype=np.int64)
     firsts = np.flatnonzero(opens)
     starts[sentence[firsts]] = words.starts[firsts]
-    ends[sentence[np.append(firsts[1:], len(order)) - 1]] = words.ends[
-        np.append(firsts[1:], len(order)) - 1]
+    lasts = np.append(firsts, len(order))[1:] - 1
+    ends[sentence[lasts]] = words.ends[lasts]
     return Sentences((hashes & np.uint64(BUCKETS - 1)).astype(np.int32),
                      np.repeat(sentence, len(spans)), bounds, starts, ends)
 

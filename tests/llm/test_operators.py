@@ -1,0 +1,240 @@
+"""Each operator against a brute-force version or held-out labels, on rows built here.
+
+All texts, labels and pages are made up for these tests.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from lakeledger.llm import decontamination, language, licences, mixing, neighbours, pages, quality
+from lakeledger.llm import repeats, simhash, toxicity
+
+WORDS = [a + b for a in "ba de fi go lu mar nes pol ru ta".split()
+         for b in "ka len mo nir pes rud sol tiv".split()]
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
+          "fingerprint string, component string, row string, size string, score string, "
+          "text_key string, spans string, m string, copies string, quality_score string")
+
+
+def prose(seed: int, words: int) -> str:
+    pick = random.Random(seed)
+    return " ".join(pick.choice(WORDS) + ("." if pick.random() < 0.1 else "")
+                    for _ in range(words))
+
+
+def table(spark, rows):
+    """Documents with extra columns whose names clash with the operators' own."""
+    return spark.createDataFrame(
+        [(i, t, None, s, None, *["x"] * 10) for i, t, s in rows], SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Nulls in every column, empty and long texts, repeated rows and repeated ids."""
+    shared = prose(1, 120)
+    rows = [(1, None, None), (2, "", "a"), (3, " \t\n", "b"), (4, "one", "a"), (None, "one", "a"),
+            (5, shared, "a"), (5, shared, "a"), (6, prose(2, 40) + "\n" + shared, "b"),
+            (7, prose(3, 20_000), "c"), (8, "ü" * 900, "c"), (9, "a" * 1_500, None),
+            (None, None, None), (10, prose(4, 200), "é"), (10, prose(5, 200), "é")]
+    return table(spark, rows).cache()
+
+
+def raw(text):
+    return (text or "").encode()
+
+
+def test_repeated_strings_are_cut_like_brute_force(spark, odd):
+    texts = [raw(r.text) for r in odd.select("text").collect()]
+    seen: dict[bytes, int] = {}
+    for text in texts:
+        for i in range(len(text) - 399):
+            part = hashlib.blake2b(text[i:i + 400], digest_size=12).digest()
+            seen[part] = seen.get(part, 0) + 1
+    expected = []
+    for text in texts:
+        gone = np.zeros(len(text), dtype=bool)
+        for i in range(len(text) - 399):
+            if seen[hashlib.blake2b(text[i:i + 400], digest_size=12).digest()] > 1:
+                gone[i:i + 400] = True
+        expected.append(bytes(b for b, cut in zip(text, gone) if not cut))
+    got = repeats.remove_repeats(odd).select("kept", "kept_sha256").collect()
+    assert sorted(bytes(r.kept) for r in got) == sorted(expected)
+    assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
+
+
+def test_crowded_anchors_are_counted_string_by_string(spark, monkeypatch):
+    shared = prose(11, 70)
+    rows = table(spark, [(i, prose(100 + i, 30) + " " + shared + " " + prose(200 + i, 30), "a")
+                         for i in range(12)])
+    usual = {r.doc_id: r.kept_sha256 for r in repeats.remove_repeats(rows).collect()}
+    monkeypatch.setattr(repeats, "GROUP_LIMIT", 3)
+    assert usual == {r.doc_id: r.kept_sha256 for r in repeats.remove_repeats(rows).collect()}
+
+
+def test_near_duplicates_match_all_pairs(spark, odd):
+    got = simhash.near_duplicates(odd).collect()
+    prints = sorted({simhash.fingerprint(r.text) for r in odd.select("text").collect()})
+    group = {p: p for p in prints}
+    for _ in prints:
+        for a in prints:
+            for b in prints:
+                if (a ^ b).bit_count() <= 4:
+                    group[a] = group[b] = min(group[a], group[b])
+    ids: dict[int, list[int]] = {}
+    for r in odd.select("doc_id", "text").collect():
+        ids.setdefault(group[simhash.fingerprint(r.text)], []).append(r.doc_id)
+    smallest = {g: min((i for i in own if i is not None), default=None) for g, own in ids.items()}
+    assert len(got) == odd.count()
+    assert all(r.component_id == smallest[group[r.fingerprint % 2**64]] for r in got)
+    kept = simhash.one_per_group(odd)
+    assert kept.columns == odd.columns and kept.count() == len(ids)
+
+
+def test_tree_finds_every_close_pair():
+    points = np.unique(np.random.default_rng(3).integers(0, 2**16, 3000).astype(np.uint64))
+    found = {(a, b) for x, y in simhash.tree_pairs(points, 2) for a, b in zip(x, y) if a < b}
+    near = np.bitwise_count(points[:, None] ^ points) <= 2
+    assert found == {(a, b) for a, b in zip(*np.nonzero(near)) if a < b}
+
+
+def test_leaks_are_found_with_small_edits_only(spark, odd):
+    item = prose(21, 30).split()
+    edited = item[:7] + ["changed"] + item[8:20] + item[21:]
+    other = prose(22, 30)
+    rows = table(spark, [(1, prose(23, 50) + " " + " ".join(item).upper(), "a"),
+                         (2, " ".join(edited) + " " + prose(24, 10), "a"),
+                         (3, prose(25, 80), "a"), (4, " ".join(item[:12]), "a")])
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, other), (3, None), (4, "too short")],
+                                  "item_id long, text string")
+    found = rows.select("doc_id", F.xxhash64("text").alias("text_key")).join(
+        decontamination.leaked_passages(rows, bench), "text_key").collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (2, 1, 2)}
+    clean = decontamination.without_leaks(rows.unionByName(odd), bench)
+    assert clean.columns == rows.columns and clean.count() == 2 + odd.count()
+
+
+def test_mix_meets_targets_and_repeats_itself(spark, odd):
+    rows = table(spark, [(i, prose(i, 1 + i % 40), "abc"[i % 7 % 3]) for i in range(900)])
+    got = mixing.mix_documents(rows).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_documents(rows).collect()))
+    total = sum(r.size for r in got)
+    for source, weight in zip("abc", (5, 2, 1)):
+        own = [r for r in got if r.source == source]
+        assert own[0].target == pytest.approx(min(total * weight / 8, 3 * own[0].source_size))
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 40
+        assert all(r.taken <= 3 * r.size for r in own)
+    assert mixing.mix_documents(odd).count() == odd.count()
+
+
+def test_license_phrases_and_notices(spark, odd):
+    rows = table(spark, [(1, "Under the MIT License. Under the MIT license", "a"),
+                         (2, "x Licensed under the GNU General Public License, version 3.", "a"),
+                         (3, "under the mit", "a")])
+    got = {r.doc_id: r for r in licences.scan_licences(rows).collect()}
+    assert (got[1].n_base, got[1].first_word, got[1].last_word, got[1].labels) == (2, 0, 4, "mit")
+    assert (got[2].n_base, got[2].first_word, got[2].labels) == (0, None, "gpl-3")
+    assert (got[3].labels, got[3].n_words) == ("", 3)
+    assert licences.scan_licences(odd).count() == odd.count()
+
+
+def test_language_model_is_a_distribution(spark, odd):
+    training = table(spark, [(i, prose(i, 60), "a") for i in range(60)])
+    scored = {r.doc_id: r for r in language.score_language(
+        table(spark, [(1, prose(500, 60), "a"), (2, "zqxw vvkj qqqq", "a")]), training).collect()}
+    assert scored[1].bits_per_byte < 3 < scored[2].bits_per_byte
+    codes, counts = np.unique(language.byte_sequences(
+        next(language.text_blocks(__import__("pyarrow").array([prose(1, 300)]))))[0],
+        return_counts=True)
+    grams = {}
+    for depth in (2, 3, 4):
+        short, at = np.unique(codes & np.uint64(2**(8 * depth + 8) - 1), return_inverse=True)
+        grams[depth] = short, np.bincount(at, weights=counts)
+    tree = language.build_tree(grams)
+    for context in (codes[5] & ~np.uint64(255), np.uint64(0), np.uint64(0x7A7A7A7A00)):
+        assert (10 ** tree.log10(context + np.arange(256, dtype=np.uint64))).sum() == (
+            pytest.approx(1, abs=1e-5))
+    assert language.score_language(odd, odd.limit(0)).count() == odd.count()
+
+
+def test_toxic_sentences_are_located(spark, odd):
+    rows = [(i, prose(i, 30) + ". " + ("you vile grubnak. " if i % 3 == 0 else "") + prose(-i, 30),
+             "a") for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(160)],
+                                   "doc_id long, toxic int")
+    docs = table(spark, rows)
+    model = toxicity.train_toxicity(docs, labels)
+    for r in toxicity.score_toxicity(docs, model).where("doc_id >= 160").collect():
+        assert (r.toxicity >= 0.5) == (r.doc_id % 3 == 0)
+        assert all("grubnak" in r.text.encode()[s.start:s.end].decode() for s in r.offending)
+    assert toxicity.score_toxicity(odd, model).count() == odd.count()
+    assert toxicity.train_toxicity(docs, labels.limit(0)) is None
+
+
+def test_quality_is_learned_from_labels(spark, odd):
+    docs = table(spark, [(i, prose(i, 150) if i % 2 else prose(i, 150).upper() + "!!", "a")
+                         for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(140)], "doc_id long, quality int")
+    model = quality.train_quality(docs, labels)
+    scored = quality.score_quality(docs, model)
+    assert all((r.quality_score >= 0.5) == (r.doc_id % 2 == 1)
+               for r in scored.where("doc_id >= 140").collect())
+    rest = quality.score_quality(odd, model)
+    assert rest.count() == odd.count() and rest.where("quality_score is null").count() == 0
+
+
+def test_page_text_keeps_the_article(spark):
+    page = ("<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav><article>"
+            "<h1>Head &amp; more</h1><p>First  <b>bold</b><br>line.<p>Second.</p>"
+            "<div class='comments'>me too</div><script>x()</script></article>"
+            "<footer>&copy; site</footer></body></html>")
+    rows = spark.createDataFrame([(i, "u", page) for i in range(20)] + [(20, None, None),
+                                 (21, "u", ""), (22, "u", "<p>open <")],
+                                 "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in
+           pages.extract_text(rows, pages.train_pages(rows)).collect()}
+    assert got[0] == "Head & more\nFirst bold line.\nSecond." and got[20] == got[21] == ""
+    assert len(got) == 23
+
+
+def test_nearest_vectors_match_brute_force(spark):
+    random_ = np.random.default_rng(5)
+    vectors = random_.normal(size=(300, 12)).round(1)
+    vectors[7] = vectors[9]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    odd = [(400, None), (401, [0.0] * 12), (402, [float("nan")] * 12), (403, [None] * 12),
+           (404, []), (None, [1.0] * 12)]
+    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(frame, F.col("vec_id") % 50 == 0).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert sorted(got) == list(range(0, 300, 50))
+    for query, found in got.items():
+        scores = unit @ unit[query]
+        scores[query] = -2
+        best = sorted(range(300), key=lambda i: (-round(scores[i], 12), i))[:5]
+        assert [x[1] for x in sorted(found)] == best
+
+
+def test_empty_tables_give_empty_results(spark):
+    none = table(spark, [])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    bench = spark.createDataFrame([], "item_id long, text string")
+    html = spark.createDataFrame([], "page_id long, url string, html string")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    for result in (
+            repeats.remove_repeats(none), simhash.near_duplicates(none),
+            simhash.one_per_group(none), decontamination.without_leaks(none, bench),
+            mixing.mix_documents(none), licences.scan_licences(none),
+            language.score_language(none, none),
+            toxicity.score_toxicity(none, toxicity.train_toxicity(none, labels)),
+            quality.score_quality(none, quality.train_quality(none, labels)),
+            pages.extract_text(html, pages.train_pages(html)),
+            neighbours.nearest(vectors, F.col("vec_id") % 50 == 0)):
+        assert result.count() == 0
