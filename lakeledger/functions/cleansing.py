@@ -123,8 +123,8 @@ def clean_dates(c: ColumnOrName) -> Column:
 
 
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
-_DECIMAL_WITH_EXPONENT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+_DECIMAL_WITH_EXPONENT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # Characters removed from money text before it is read as a number.
 CURRENCY_NOISE = "$€£, "
 

@@ -24,7 +24,7 @@ from .plans import analytics, checks, deliveries, layout, models, pipeline, repo
 from .plans.incremental import IncrementalLoader
 from .plans.lakehouse import Lakehouse
 from .plans.staging import SPECS, stage_frame
-from .session import data_file, fresh_work_path, work_path
+from .session import data_file, durable_path, fresh_work_path
 from .sources import landing
 from .sources import raw as raw_sources
 from .sources.raw import read_raw
@@ -400,7 +400,7 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 def _incremental_lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
     """The lakehouse that receives day-by-day upserts (separate from full refreshes)."""
     digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return Lakehouse(spark, folder, work_path(spark, "incremental", digest))
+    return Lakehouse(spark, folder, durable_path(spark, "incremental", digest))
 
 
 def _loader(spark: SparkSession, folder: str) -> IncrementalLoader:

@@ -39,7 +39,7 @@ from ..schemas import (
     WAREHOUSE_KEYS,
     WAREHOUSE_SCHEMAS,
 )
-from ..session import path_exists, work_path
+from ..session import data_file, input_version, path_exists, work_path
 from . import star
 from .staging import LOAD_SCHEMA, SPECS, check_frame, stage_frame, write_table
 from ..sources.raw import read_raw
@@ -77,6 +77,13 @@ class PublishBlocked(RuntimeError):
     """A built warehouse failed its key checks and was not published."""
 
 
+STAGING_LOG_SCHEMA = "seq long, name string, value string"
+
+
+class StagingFailed(RuntimeError):
+    """A staging table failed to load; the last complete staging run stays in use."""
+
+
 class Lakehouse:
     """Staging and warehouse tables of one delivery folder under ``root``."""
 
@@ -84,6 +91,8 @@ class Lakehouse:
         self.spark = spark
         self.source = source
         self.root = root.rstrip("/")
+        self._staging: dict[str, str] | None = None
+        self._staging_seq = 0
 
     _instances: dict[tuple[str, str], "Lakehouse"] = {}
 
@@ -98,58 +107,90 @@ class Lakehouse:
 
     # ---- staging -----------------------------------------------------------------
 
-    def staging_path(self, dataset: str) -> str:
-        return f"{self.root}/staging/{STAGING_TABLES[dataset]}"
-
     @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/staging/rejects"
+    def staging_log(self) -> str:
+        return f"{self.root}/staging/_published"
+
+    def staging_state(self) -> dict[str, str]:
+        """Folder of every staging table of the last complete run, and the input it read."""
+        if self._staging is None and path_exists(self.spark, self.staging_log):
+            rows = self.spark.read.schema(STAGING_LOG_SCHEMA).json(self.staging_log)
+            last = rows.agg(F.max("seq")).first()[0]
+            self._staging = {r["name"]: r["value"] for r in rows.where(F.col("seq") == last)
+                             .collect()}
+            self._staging_seq = last or 0
+        return self._staging or {}
+
+    def publish_staging(self, state: dict[str, str]) -> None:
+        self.staging_state()
+        seq = self._staging_seq + 1
+        (self.spark.createDataFrame([(seq, k, v) for k, v in state.items()], STAGING_LOG_SCHEMA)
+         .coalesce(1).write.mode("append").json(self.staging_log))
+        self._staging, self._staging_seq = state, seq
+
+    def input_version(self) -> str:
+        return input_version(self.spark, [data_file(self.source, f"raw_{name}")
+                                          for name in DATASET_ORDER])
 
     def load_staging(self, mode: str = "overwrite") -> DataFrame:
         """Stage the five datasets, then write their rejects from the staged tables.
 
         One row per staging table: rows written and status ``written``,
         ``skipped`` (empty input; the old table stays) or ``failed`` (the
-        other tables still load).
+        other tables still load). Tables go to a new folder, which is published
+        only if none failed; until then readers keep the last complete run.
         """
+        before = self.staging_state()
+        state = {"input": self.input_version()}
+        folder = f"{self.root}/staging/{uuid.uuid4().hex[:16]}"
         outcomes, rejects = [], []
         for name in DATASET_ORDER:
             table = STAGING_TABLES[name]
+            path = before[name] if mode == "append" and name in before else f"{folder}/{table}"
             try:
                 raw = read_raw(self.spark, self.source, name)
                 probe = read_raw(self.spark, self.source, name, spread_rows=False)
-                rows, status = write_table(stage_frame(raw, SPECS[name]),
-                                           self.staging_path(name), mode, empty_probe=probe)
-                if status == "written":
-                    written = self.staged(name)
-                    rejects.append(check_frame(written, SPECS[name]))
-                    if name == "customers":
-                        invalid = written.where(~F.col("email_valid")).count()
-                        log.info("customers with an invalid email: %d", invalid)
+                rows, status = write_table(stage_frame(raw, SPECS[name]), path, mode,
+                                           empty_probe=probe)
+                if status == "skipped" and name in before:
+                    path = before[name]
+                elif status == "skipped":
+                    self.spark.createDataFrame([], STAGING_SCHEMAS[name]).write.parquet(path)
+                state[name] = path
+                written = self.spark.read.schema(STAGING_SCHEMAS[name]).parquet(path)
+                rejects.append(check_frame(written, SPECS[name]))
+                if name == "customers":
+                    invalid = written.where(~F.col("email_valid")).count()
+                    log.info("customers with an invalid email: %d", invalid)
             except Exception as exc:  # reported as failed; the other tables still run
                 log.error("staging of %s failed: %s", table, exc)
                 rows, status = 0, "failed"
             outcomes.append((table, rows, status))
-        gathered = self.spark.createDataFrame([], REJECT_SCHEMA)
-        for r in rejects:
-            gathered = gathered.unionByName(r)
-        gathered.write.mode("overwrite").parquet(self.rejects_path)
-        self.spark.createDataFrame([(utc_now(),)], "staged_at timestamp_ntz") \
-            .write.mode("overwrite").json(f"{self.root}/staging/_staged")
+        if all(status != "failed" for _, _, status in outcomes):
+            gathered = self.spark.createDataFrame([], REJECT_SCHEMA)
+            for r in rejects:
+                gathered = gathered.unionByName(r)
+            state["rejects"] = f"{folder}/rejects"
+            gathered.write.parquet(state["rejects"])
+            self.publish_staging(state)
         return self.spark.createDataFrame(outcomes, LOAD_SCHEMA)
 
     def ensure_staged(self) -> None:
-        if not path_exists(self.spark, f"{self.root}/staging/_staged"):
-            self.load_staging()
+        """Stage the deliveries unless that was done since they last changed."""
+        if self.staging_state().get("input") == self.input_version():
+            return
+        failed = self.load_staging().where(F.col("status") == "failed").collect()
+        if failed:
+            raise StagingFailed(f"staging failed for {[r['table_name'] for r in failed]}")
 
     def staged(self, dataset: str) -> DataFrame:
-        """A staging table as written."""
+        """A staging table of the last complete run."""
         return self.spark.read.schema(STAGING_SCHEMAS[dataset]).parquet(
-            self.staging_path(dataset))
+            self.staging_state()[dataset])
 
     def rejects(self) -> DataFrame:
         self.ensure_staged()
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path)
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(self.staging_state()["rejects"])
 
     # ---- warehouse ---------------------------------------------------------------
 
@@ -193,10 +234,14 @@ class Lakehouse:
         return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*folders)
 
     def commit(self, records: list[tuple]) -> int:
-        """Publish a set of table folders (and batch reports) as the next commit."""
+        """Publish a set of table folders (and batch reports) as the next commit.
+
+        The record is one file, so it appears whole or not at all. A folder left by
+        a run that stopped while writing it holds no record and is used again.
+        """
         seq = self.last_sequence() + 1
         (self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.log_path}/seq={seq}"))
+         .write.mode("append").json(f"{self.log_path}/seq={seq}"))
         return seq
 
     def table(self, name: str) -> DataFrame:
@@ -280,13 +325,15 @@ class Lakehouse:
         with its row count (0) and declared column count.
         """
         out = []
+        folder = f"{self.root}/staging/{uuid.uuid4().hex[:16]}"
+        state = {"input": "", "rejects": f"{folder}/rejects"}
         for name in DATASET_ORDER:
             schema = STAGING_SCHEMAS[name]
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                self.staging_path(name))
-            out.append((STAGING_TABLES[name], self.staging_path(name), len(schema.fields)))
-        self.spark.createDataFrame([], REJECT_SCHEMA).write.mode("overwrite").parquet(
-            self.rejects_path)
+            state[name] = f"{folder}/{STAGING_TABLES[name]}"
+            self.spark.createDataFrame([], schema).write.parquet(state[name])
+            out.append((STAGING_TABLES[name], state[name], len(schema.fields)))
+        self.spark.createDataFrame([], REJECT_SCHEMA).write.parquet(state["rejects"])
+        self.publish_staging(state)
         snap = self.new_snapshot()
         for name in DIMENSIONS + FACTS:
             self.write_empty(snap, name)

@@ -11,19 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-FACT_FILES = 8
-
 
 def _bloom(writer, column: str, ndv: int = 1_000_000):
     return (writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
             .option(f"parquet.bloom.filter.expected.ndv#{column}", str(ndv)))
 
 
-def write_clustered(tables: dict[str, DataFrame], root: str,
-                    fact_files: int = FACT_FILES) -> dict[str, str]:
+def write_clustered(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Write fact_orders, dim_product and dim_customer in their lookup layouts."""
     paths = {name: f"{root}/{name}" for name in ("fact_orders", "dim_product", "dim_customer")}
-    fact = (tables["fact_orders"].repartitionByRange(fact_files, "date_sk", "customer_sk")
+    fact = (tables["fact_orders"].repartitionByRange("date_sk", "customer_sk")
             .sortWithinPartitions("date_sk", "customer_sk", "order_id"))
     _bloom(fact.write.mode("overwrite"), "order_id").parquet(paths["fact_orders"])
     (tables["dim_product"].repartition("category").write.mode("overwrite")

@@ -36,7 +36,8 @@ def run_etl(lake: Lakehouse) -> DataFrame:
     tables = lake.tables()
     counts = []
     for name in REPORTS:
-        rows, _ = write_table(run_report(name, tables), f"{lake.root}/reports/{name}")
+        rows, _ = write_table(run_report(name, tables), f"{lake.root}/reports/{name}",
+                              skip_empty=False)
         log.info("report %s: %d rows", name, rows)
         counts.append((name, rows))
     return lake.spark.createDataFrame(counts, RUN_SCHEMA)

@@ -104,7 +104,7 @@ def top_buyers_last_activity(fact_orders: DataFrame, dim_customer: DataFrame,
 
 def customers_without_orders(dim_customer: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Customers with no order in the fact, newest registration first (NULL first)."""
-    ordered = fact_orders.where(F.col("customer_sk").isNotNull()).select("customer_sk")
+    ordered = fact_orders.where(F.col("customer_sk").isNotNull()).select("customer_sk").distinct()
     return (dim_customer.join(ordered, "customer_sk", "left_anti")
             .orderBy(F.desc_nulls_first("registration_date"), F.asc("customer_id"))
             .select("customer_id", "customer_name", "email", "registration_date",

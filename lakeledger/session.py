@@ -77,6 +77,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """Text that changes when a file under any of the paths is added, replaced or removed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        content = fs.getContentSummary(hadoop_path)
+        parts.append(f"{content.getFileCount()}:{content.getLength()}:"
+                     f"{fs.getFileStatus(hadoop_path).getModificationTime()}")
+    return "|".join(parts)
+
+
+def durable_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared work area that later applications find again."""
+    return "/".join([checkpoint_root(spark), "lakeledger", "durable", *parts])
+
+
 def data_file(folder: str, table: str) -> str:
     """Location of a named parquet table inside a data folder."""
     return os.path.join(folder, f"{table}.parquet")
