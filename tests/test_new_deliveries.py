@@ -46,7 +46,7 @@ def test_failed_staging_keeps_the_earlier_warehouse(spark, tiny, scratch):
     lake.build()
     before = lake.table("fact_orders").count()
     orders = f"{source}/raw_orders.parquet"
-    too_large = spark.read.parquet(orders).limit(1).withColumn("total_amount", F.lit("9" * 30))
+    too_large = spark.read.parquet(orders).limit(1).withColumn("total_amount", F.lit("9" * 25))
     too_large.write.mode("append").parquet(orders)
     with pytest.raises(StagingFailed):
         lake.build()
