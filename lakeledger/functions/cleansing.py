@@ -193,16 +193,18 @@ def round_to_int(c: ColumnOrName) -> Column:
 def python_float_text(c: ColumnOrName) -> Column:
     """Render a double the way Python prints a float (``3.0``, ``2.5``, ``500.0``).
 
-    Whole numbers below 1e16 print with a trailing ``.0``; other values in the
-    plain-notation range use Spark's shortest decimal text.
+    Whole numbers below 1e16 print with a trailing ``.0``. Others use the shortest
+    decimal text, without an exponent from 0.0001 on.
     """
     x = _col(c).cast("double")
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e16))
+    plain = F.regexp_replace(x.cast("string").try_cast("decimal(38,21)").cast("string"), "0+$", "")
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("nan"))
             .when(x == F.lit(float("inf")), F.lit("inf"))
             .when(x == F.lit(float("-inf")), F.lit("-inf"))
             .when(whole, F.concat(x.cast("decimal(17,0)").cast("string"), F.lit(".0")))
+            .when(F.abs(x).between(1e-4, 1e16), plain)
             .otherwise(x.cast("string")))
 
 

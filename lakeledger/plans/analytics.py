@@ -21,14 +21,19 @@ from ..operators.sketches import heavy_hitters
 from ..schemas import DELIVERY_ORDER
 
 
-def latest_events(stg_events: DataFrame) -> DataFrame:
-    """Each non-NULL event_id's latest staged delivery."""
-    return latest_per_key(stg_events, "event_id")
+def latest_events(stg_events: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each non-NULL event_id's latest staged delivery.
+
+    Only these columns are read and shuffled; page addresses can be long.
+    """
+    return latest_per_key(stg_events.select("event_id", *columns, *DELIVERY_ORDER),
+                          "event_id").select(*columns)
 
 
-def timed_events(stg_events: DataFrame) -> DataFrame:
-    """Latest event deliveries whose time parsed."""
-    return latest_events(stg_events).where(F.col("event_date").isNotNull())
+def timed_events(stg_events: DataFrame, *columns: str) -> DataFrame:
+    """``event_date`` and the named columns of latest deliveries whose time parsed."""
+    return latest_events(stg_events, "event_date", *columns).where(
+        F.col("event_date").isNotNull())
 
 
 def _dated_orders(tables: dict[str, DataFrame], *cols: str) -> DataFrame:
@@ -40,7 +45,7 @@ def _dated_orders(tables: dict[str, DataFrame], *cols: str) -> DataFrame:
 
 def approx_daily_active_users(stg_events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact events and a HyperLogLog++ estimate of distinct users per event day."""
-    events = timed_events(stg_events)
+    events = timed_events(stg_events, "user_id")
     return (events.groupBy(F.to_date("event_date").alias("event_day"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("user_id", rsd).cast("double")
@@ -77,7 +82,8 @@ def approx_order_value_quantiles(tables: dict[str, DataFrame],
 
 def approx_top_pages(stg_events: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
     """The ``k`` most visited pages from a mergeable heavy-hitters summary, one pass."""
-    pages = latest_events(stg_events).select(page_path("page_visited").alias("page"))
+    pages = latest_events(stg_events, "page_visited").select(
+        page_path("page_visited").alias("page"))
     hitters = heavy_hitters(pages, "page", counters)
     return (hitters.orderBy(F.desc("estimate"), F.asc("value")).limit(k)
             .select(F.col("value").alias("page"), F.col("estimate").alias("events_est")))
@@ -87,7 +93,8 @@ def approx_top_pages(stg_events: DataFrame, k: int = 20, counters: int = 2000) -
 
 def sessionize_events(stg_events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """User sessions split at gaps of more than ``gap_seconds``."""
-    events = timed_events(stg_events).where(F.col("user_id").isNotNull())
+    events = timed_events(stg_events, "user_id", "page_visited", "event_type").where(
+        F.col("user_id").isNotNull())
     return sessions(events, "user_id", "event_date", "page_visited", "event_type",
                     gap_seconds).select("user_id", "session_start", "session_end", "events",
                                         "pages", "has_purchase")
@@ -95,7 +102,7 @@ def sessionize_events(stg_events: DataFrame, gap_seconds: int = 1800) -> DataFra
 
 def conversion_funnel(stg_events: DataFrame) -> DataFrame:
     """Per event day: users who viewed, added to cart and purchased, and the conversion."""
-    events = timed_events(stg_events)
+    events = timed_events(stg_events, "user_id", "event_type")
 
     def users(kind: str):
         return F.count_distinct(F.when(F.col("event_type") == kind, F.col("user_id")))
@@ -109,7 +116,7 @@ def conversion_funnel(stg_events: DataFrame) -> DataFrame:
 
 def top_pages(stg_events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most viewed pages with distinct viewers and mean duration."""
-    pages = (latest_events(stg_events)
+    pages = (latest_events(stg_events, "page_visited", "user_id", "duration_seconds")
              .select(page_path("page_visited").alias("page"), "user_id", "duration_seconds")
              .where(F.col("page").isNotNull()))
     return (pages.groupBy("page")
@@ -124,7 +131,7 @@ PRODUCT_PAGE = r"^/product/(.+)$"
 
 def product_views_to_orders(stg_events: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per product: clickstream views and viewers against orders placed."""
-    views = (latest_events(stg_events)
+    views = (latest_events(stg_events, "event_type", "page_visited", "user_id")
              .where(F.col("event_type") == "view")
              .select(F.regexp_extract(page_path("page_visited"), PRODUCT_PAGE, 1)
                      .alias("product_id"), "user_id")
@@ -157,7 +164,7 @@ def customer_360(tables: dict[str, DataFrame], stg_customers: DataFrame,
               .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("spent")))
     dates = (dated.where(F.col("customer_sk").isNotNull()).groupBy("customer_sk")
              .agg(F.min("date").alias("first_order_date"), F.max("date").alias("last_order_date")))
-    events = (latest_events(stg_events).where(F.col("user_id").isNotNull())
+    events = (latest_events(stg_events, "user_id", "event_date").where(F.col("user_id").isNotNull())
               .groupBy(F.col("user_id").alias("customer_id"))
               .agg(F.count(F.lit(1)).alias("events"), F.max("event_date").alias("last_event_at")))
     return (tables["dim_customer"].select("customer_sk", "customer_id")

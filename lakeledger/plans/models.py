@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
 from ..operators.sessions import sessions
-from ..session import fresh_work_path
+from ..session import checkpoint_root, fresh_work_path
 from .analytics import timed_events
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,8 @@ def _orders_by_customer(tables: dict[str, DataFrame], until: dt.date | None = No
 
 
 def _clickstream_features(stg_events: DataFrame, until: dt.datetime | None = None) -> DataFrame:
-    events = timed_events(stg_events).where(F.col("user_id").isNotNull())
+    events = timed_events(stg_events, "user_id", "page_visited", "event_type").where(
+        F.col("user_id").isNotNull())
     if until is not None:
         events = events.where(F.col("event_date") <= F.lit(until).cast("timestamp_ntz"))
     per_user = events.groupBy(F.col("user_id").alias("customer_id")).agg(
@@ -75,12 +76,19 @@ def customer_features(tables: dict[str, DataFrame], stg_events: DataFrame,
 
 def kmeans_segments(tables: dict[str, DataFrame], stg_events: DataFrame, k: int = 4,
                     seed: int = 7) -> DataFrame:
-    """Cluster customers into ``k`` behavioural segments (k-means on scaled features)."""
+    """Cluster customers into ``k`` behavioural segments.
+
+    k-means runs on logarithms of the features, scaled: counts and amounts are long-tailed,
+    and a few heavy customers would otherwise get segments of their own.
+    """
+    checkpoint_root(stg_events.sparkSession)
     features = customer_features(tables, stg_events)
     for c in SEGMENT_FEATURES:
-        features = features.withColumn(c, F.col(c).cast("double"))
+        features = features.withColumn(c, F.col(c).cast("double")).withColumn(
+            f"log_{c}", F.signum(c) * F.log1p(F.abs(c)))
+    features = features.checkpoint()
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features"),
+        VectorAssembler(inputCols=[f"log_{c}" for c in SEGMENT_FEATURES], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ]).fit(features)
@@ -119,22 +127,28 @@ def purchase_propensity(tables: dict[str, DataFrame], stg_events: DataFrame,
 
     A logistic regression learns from history: features as of a cutoff
     ``horizon_days`` before the last order date, labelled by whether the
-    customer ordered in the following ``horizon_days``. A held-out fifth of
+    customer ordered in the following ``horizon_days``. Customers who registered
+    after the cutoff are not learned from. A held-out fifth of
     customers measures the model (area under ROC, logged). Scores use
     features as of the last order date.
     """
+    checkpoint_root(stg_events.sparkSession)
     days = tables["dim_date"]
     last_day = days.join(tables["fact_orders"].select("date_sk").distinct(), "date_sk") \
         .agg(F.max("date")).first()[0]
     end = dt.datetime.combine(last_day, dt.time(23, 59, 59))
     cutoff = end - dt.timedelta(days=horizon_days)
-    history = _with_recency(customer_features(tables, stg_events, cutoff), cutoff)
+    registered = tables["dim_customer"].where(
+        F.coalesce(F.to_date("registration_date") <= F.lit(cutoff.date()), F.lit(True)))
+    history = _with_recency(customer_features({**tables, "dim_customer": registered}, stg_events,
+                                              cutoff), cutoff)
     later = (_orders_by_customer(tables)
              .where((F.col("date") > F.lit(cutoff.date())) & (F.col("date") <= F.lit(last_day)))
              .select("customer_sk").distinct().withColumn("label", F.lit(1.0)))
     labelled = history.join(later, "customer_sk", "left").fillna(0.0, subset=["label"])
     for c in PROPENSITY_FEATURES:
         labelled = labelled.withColumn(c, F.col(c).cast("double"))
+    labelled = labelled.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),

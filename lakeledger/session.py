@@ -77,6 +77,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right under a path; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return ([status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+            if fs.exists(hadoop_path) else [])
+
+
 def input_version(spark: SparkSession, paths: list[str]) -> str:
     """Text that changes when a file under any of the paths is added, replaced or removed."""
     jvm = spark.sparkContext._jvm

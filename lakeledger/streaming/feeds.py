@@ -9,11 +9,10 @@ folder, so nothing is lost or counted twice.
 
 Two patterns are used:
 
-- streaming aggregation with a watermark (event counts, quality monitor):
-  the aggregation state lives in the state store, each micro-batch emits
-  the groups it changed, and the final table keeps each group's last
-  emitted value;
-- change logs (current order state, event fact, hourly revenue, sessions):
+- streaming aggregation (quality monitor): the aggregation state lives in the
+  state store, each micro-batch emits the groups it changed, and the final
+  table keeps each group's last emitted value;
+- change logs (current order state, event fact, hourly revenue, sessions, event counts):
   each micro-batch appends the latest delivery of every key it saw; the
   current table is the latest entry per key, so late, repeated and
   out-of-order deliveries resolve exactly as in batch processing, and
@@ -35,7 +34,7 @@ from ..operators.sessions import sessions
 from ..plans import star
 from ..plans.staging import SPECS, stage_frame
 from ..schemas import RAW_SCHEMAS
-from ..session import path_exists
+from ..session import child_names, path_exists
 
 
 def delivery_stream(spark: SparkSession, feed: str, dataset: str,
@@ -65,20 +64,19 @@ def batch_writer(folder: str, prepare=None):
 
 
 def _read_log(spark: SparkSession, folder: str, schema_of: DataFrame) -> DataFrame:
-    try:
+    if path_exists(spark, folder):
         return spark.read.parquet(folder)
-    except Exception:  # no micro-batch has been written yet
-        return spark.createDataFrame([], schema_of.schema).withColumn(
-            "batch_id", F.lit(None).cast("int"))
+    return spark.createDataFrame([], schema_of.schema).withColumn(
+        "batch_id", F.lit(None).cast("int"))
 
 
 def _latest_base(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted state and the last micro-batch it includes (-1 if none)."""
-    if not path_exists(spark, f"{root}/base"):
+    """The newest complete compacted state and the last micro-batch it includes (-1 if none)."""
+    complete = [int(name.split("=")[1]) for name in child_names(spark, f"{root}/base")
+                if path_exists(spark, f"{root}/base/{name}/_SUCCESS")]
+    if not complete:
         return None, -1
-    bases = spark.read.parquet(f"{root}/base")
-    upto = bases.agg(F.max("upto")).first()[0]
-    return bases.where(F.col("upto") == upto).drop("upto"), int(upto)
+    return spark.read.parquet(f"{root}/base/upto={max(complete)}"), max(complete)
 
 
 def latest_state(spark: SparkSession, root: str, key: str, empty: DataFrame) -> DataFrame:
@@ -95,16 +93,16 @@ def compact(spark: SparkSession, root: str, key: str, empty: DataFrame) -> DataF
     """Fold the change log into a new base snapshot and return the current state.
 
     The snapshot is tagged with the last micro-batch it includes, so later
-    reads skip the older batch folders by partition pruning; nothing is
-    deleted.
+    reads skip the older batch folders by partition pruning. A snapshot cut off
+    before its completion marker is ignored and written again.
     """
     upto = _read_log(spark, f"{root}/changes", empty).agg(F.max("batch_id")).first()[0]
     state = latest_state(spark, root, key, empty)
     if upto is None:
         return state
     path = f"{root}/base/upto={int(upto)}"
-    if not path_exists(spark, path):
-        state.write.parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        state.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -197,30 +195,23 @@ def _last_emitted(spark: SparkSession, folder: str, keys: list[str]) -> DataFram
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
-def event_counts(spark: SparkSession, feed: str, root: str, lateness: str = "400 days",
+def event_counts(spark: SparkSession, feed: str, root: str,
                  files_per_trigger: int = 1) -> DataFrame:
     """Distinct events per hour of event time and event type.
 
-    Rows are de-duplicated on ``(event_id, hour, type)`` in the state store
-    and counted per hour and type. The watermark trails the largest event
-    time seen by ``lateness``: it must exceed the true lateness (30 days)
-    plus how far ahead of its landing a mis-dated event can appear, since
-    such an event moves the watermark forward.
+    Each micro-batch logs the distinct (event, hour, type) it saw. Counting them over the log
+    takes rows however late they land, and needs no state store.
     """
     raw = delivery_stream(spark, feed, "events", files_per_trigger)
     timed = (raw.where(F.col("event_id").isNotNull())
-             .select("event_id", "event_type",
-                     F.date_trunc("hour", clean_dates("event_date")).cast("timestamp")
-                     .alias("window_start"))
+             .select("event_id", "event_type", F.date_trunc("hour", clean_dates("event_date"))
+                     .cast("timestamp_ntz").alias("window_start"))
              .where(F.col("window_start").isNotNull()))
-    counted = (timed.withWatermark("window_start", lateness)
-               .dropDuplicates(["event_id", "window_start", "event_type"])
-               .groupBy("window_start", "event_type")
-               .agg(F.count(F.lit(1)).alias("events")))
-    run_available(counted, f"{root}/_checkpoint", batch_writer(f"{root}/updates"), "update")
-    final = _last_emitted(spark, f"{root}/updates", ["window_start", "event_type"])
-    return final.select(F.col("window_start").cast("timestamp_ntz"), "event_type",
-                        F.col("events").cast("long"))
+    run_available(timed, f"{root}/_checkpoint",
+                  batch_writer(f"{root}/changes", lambda batch: batch.distinct()))
+    seen = _read_log(spark, f"{root}/changes", timed).drop("batch_id").distinct()
+    return (seen.groupBy("window_start", "event_type")
+            .agg(F.count(F.lit(1)).alias("events")))
 
 
 def quality_monitor(spark: SparkSession, feeds: dict[str, str], root: str,

@@ -114,7 +114,8 @@ def test_rounding_and_overflow(spark):
 def test_row_hash_equals_python_md5(spark):
     rows = [("ORD1", None, "P1", 3.0, "$1.00"), ("ab", "c", None, 2.5, None),
             ("a", "bc", None, 2.5, None), (None, None, None, None, None),
-            ("Ü", "x", "y", 500.0, "1")]
+            ("Ü", "x", "y", 500.0, "1"), ("e", "", "", 12345678.5, ""), ("e", "", "", 0.0005, ""),
+            ("e", "", "", -0.00012345, "")]
 
     def py_text(v):
         return "None" if v is None else (repr(v) if isinstance(v, float) else str(v))

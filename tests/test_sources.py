@@ -57,6 +57,34 @@ def test_json_shapes(spark):
     assert set(bad) == {"t.json"}
 
 
+def test_json_documents_are_judged_by_their_structure(spark):
+    # made-up documents that a look at the first character would misread
+    df = _landing(spark, [
+        ("note.json", "json", '{"note": "[draft] export", "orders": [{"order_id": "N1"}]}'),
+        ("brace.json", "json", '{"order_id": "{x}"}'),
+        ("tail.json", "json", '[{"order_id": "G1"}] garbage'),
+        ("twice.json", "json", '[{"order_id": "A", "order_id": "B"}]'),
+        ("nan.json", "json", '[{"quantity": NaN}]')])
+    assert [r.order_id for r in landing.read_json_envelopes(df).collect()] == ["N1"]
+    assert landing.read_json_columns(df).count() == 0
+    assert {r.file_path for r in landing.read_json_arrays(df).collect()} == {"twice.json"}
+    assert {r.file_path for r in landing.quarantined_files(df).collect()} == {
+        "tail.json", "nan.json"}
+
+
+def test_large_json_documents_are_read(spark):
+    record = '{"order_id": "O1", "coupon": "' + "x" * 1000 + '"}'
+    df = _landing(spark, [("large.json", "json", "[" + ",".join([record] * 20_000) + "]")])
+    assert landing.read_json_arrays(df).count() == 20_000
+
+
+def test_records_are_the_first_repeated_elements_in_document_order():
+    root = landing.ET.fromstring('<x><head><ev id="1"/><ev id="2"/></head>'
+                                 '<part n="1"/><part n="2"/></x>')
+    assert [r.tag for r in landing.find_records(root)] == ["ev", "ev"]
+    assert landing.find_records(landing.ET.fromstring("<x><a>1</a><a>2</a></x>")) == []
+
+
 EVENT = ("<event{attrs}><event_id>{eid}</event_id><user_id>U&amp;1</user_id>"
          "<browser/><page_visited>/a?q=1&amp;b=2</page_visited></event>")
 

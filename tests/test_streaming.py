@@ -45,6 +45,15 @@ def test_orders_state_and_revenue_with_restart(spark, scratch):
     assert hours == {10: (2, Decimal("12.50")), 11: (1, Decimal("12.00"))}
 
 
+def test_a_compaction_cut_off_part_way_is_done_again(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    _deliver(spark, feed, "d0", [_order("O1", "Pending", "10.00", 0, 1)])
+    feeds.stream_latest_deliveries(spark, f"{feed}/*", "orders", root)
+    os.makedirs(f"{root}/base/upto=0/_temporary/0")     # what a stopped write leaves
+    state = feeds.orders_current_state(spark, f"{feed}/*", root).collect()
+    assert [r.order_id for r in state] == ["O1"]
+
+
 def _event(eid, kind, when, landed_day, line):
     # made-up clickstream deliveries
     return (eid, "CUST1", when, kind, "product", "/", "5", "mobile", "chrome",
