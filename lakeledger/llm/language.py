@@ -2,8 +2,11 @@
 
 Every byte is coded as eight binary decisions. For each decision, a tree over the preceding bytes
 holds Krichevsky-Trofimov estimates at all depths, and each node weighs its own estimate
-against its children by how well either codes the training texts. Counts of byte sequences are
-summed over the whole corpus; the weighted tree is then sent to the tasks that score texts.
+against its children by how well either codes the training texts. The tree is a set of tables
+with a row per node, built depth by depth from all byte sequences, so it may grow with the corpus.
+
+What a byte costs depends on it and its four predecessors only. It is therefore worked out once
+per distinct sequence; tasks hold the costs of frequent sequences and those of others are joined.
 
 A unigram model over words, with additive smoothing, comes along as a baseline.
 """
@@ -11,11 +14,10 @@ A unigram model over words, with additive smoothing, comes along as a baseline.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.stored import stored
@@ -29,9 +31,8 @@ from lakeledger.llm.textblocks import (
 )
 
 DEPTH = 4
-#: Contexts of each depth over two are kept for this many byte sequences, most frequent first;
-#: rarer ones are predicted by shallower contexts, whose counts cover everything.
-TREE_SEQUENCES = 700_000
+#: Byte sequences whose costs every task holds; those of rarer ones are joined.
+COMMON_SEQUENCES = 2_000_000
 #: Words whose counts every task holds; those of rarer words are joined.
 COMMON_WORDS = 500_000
 END = 0
@@ -56,93 +57,86 @@ def byte_sequences(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return codes[np.arange(bounds[-1]) + first], bounds
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Stirling's series after moving the argument up by eight."""
-    low = sum(np.log(x + i) for i in range(8))
+    low = x
+    for i in range(1, 8):
+        low = low * (x + i)
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (
-        360 * y**3) - low
+    return ((y - 0.5) * F.log(y) - y + 0.5 * float(np.log(2 * np.pi)) + 1 / (12 * y)
+            - 1 / (360 * y * y * y) - F.log(low))
 
 
-@dataclass
-class Nodes:
-    keys: np.ndarray
-    one: np.ndarray    # estimated chance of a 1
-    stop: np.ndarray   # weight of this node's own estimate against its children's
+def _bits(sequences: DataFrame) -> DataFrame:
+    """Eight rows per sequence: bits ``known`` of its last byte, the node they lead to, the next."""
+    return sequences.withColumn("known", F.explode(F.expr("sequence(0, 7)"))).withColumns({
+        "key": F.expr("shiftright(code, 8 - known)"),
+        "bit": F.expr("shiftright(code, 7 - known) & 1")})
 
 
-@dataclass
-class ContextTree:
-    levels: list[list[Nodes]]   # by bits known of the byte, then by context depth
+def _shorter(depth: int) -> Column:
+    """Key of a node's counterpart whose context has ``depth`` bytes."""
+    return F.expr(f"key & (shiftleft(1L, {8 * depth} + known) - 1)")
 
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each sequence after the others."""
-        total = np.zeros(len(codes))
-        for known, depths in enumerate(self.levels):
-            chance, below = np.full(len(codes), 0.5), np.zeros(len(codes), dtype=bool)
-            for depth in range(DEPTH, -1, -1):
-                nodes = depths[depth]
-                if not len(nodes.keys):
-                    continue
-                key = (codes & np.uint64(2**(8 * depth + 8) - 1)) >> np.uint64(8 - known)
-                at = np.minimum(np.searchsorted(nodes.keys, key), len(nodes.keys) - 1)
-                seen = nodes.keys[at] == key
-                own, stop = nodes.one[at], nodes.stop[at]
-                chance = np.where(seen, np.where(below, stop * own + (1 - stop) * chance, own),
-                                  chance)
-                below |= seen
-            bit = (codes >> np.uint64(7 - known)) & np.uint64(1)
-            total += np.log10(np.where(bit == 1, chance, 1 - chance))
-        return total
-
-
-def build_tree(counted: dict[int, tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weighted tree from sorted (sequence, count) arrays for the context depths 2 and more."""
-    grams = dict(counted)
-    for depth in (1, 0):
-        codes, counts = grams[depth + 1]
-        short, place = np.unique(codes & np.uint64(2**(8 * depth + 8) - 1), return_inverse=True)
-        grams[depth] = short, np.bincount(place, weights=counts, minlength=len(short))
-    levels = []
-    for known in range(8):
-        depths: list[Nodes] = []
-        below: tuple[np.ndarray, np.ndarray] | None = None
-        for depth in range(DEPTH, -1, -1):
-            codes, counts = grams[depth]
-            keys, place = np.unique(codes >> np.uint64(8 - known), return_inverse=True)
-            bit = ((codes >> np.uint64(7 - known)) & np.uint64(1)).astype(np.float64)
-            ones = np.bincount(place, weights=counts * bit, minlength=len(keys))
-            zeros = np.bincount(place, weights=counts * (1 - bit), minlength=len(keys))
-            own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi)
-                   - _log_gamma(zeros + ones + 1))
-            both = own
-            if below is not None and len(keys):
-                above = below[0] & np.uint64(2**(8 * depth + known) - 1)
-                parent = np.minimum(np.searchsorted(keys, above), len(keys) - 1)
-                children = np.bincount(parent, weights=np.where(keys[parent] == above, below[1], 0),
-                                       minlength=len(keys))
-                both = np.logaddexp(own, children) - np.log(2)
-            stop = np.exp(np.minimum(own - np.log(2) - both, 0)) if both is not own else (
-                np.ones(len(keys)))
-            depths.insert(0, Nodes(keys, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32),
-                                   stop.astype(np.float32)))
-            below = keys, both
-        levels.append(depths)
-    return ContextTree(levels)
-
-
-def _counted(training: DataFrame) -> DataFrame:
-    """Counts of byte sequences and of words over the training texts: (kind, code, n)."""
+
+def sequence_costs(sequences: DataFrame) -> DataFrame:
+    """Log10 probability of each sequence's last byte after the others: (code, cost).
+
+    ``sequences`` holds distinct codes with their count ``n`` in the training texts, including
+    those to be judged that never occur there (0). Such nodes take the estimate of the longest
+    context that was met; if none was, a bit has one half.
+    """
+    levels: list[DataFrame] = []
+    counted = _bits(sequences).groupBy("known", "key").agg(
+        F.sum(F.expr("n * (1 - bit)")).alias("zeros"), F.sum(F.expr("n * bit")).alias("ones"))
+    for depth in range(DEPTH, -1, -1):
+        if levels:
+            counted = levels[0].groupBy("known", _shorter(depth).alias("key")).agg(
+                F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
+                F.sum("both").alias("below"))
+        zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
+        nodes = counted.withColumn("own", _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
+                                   - float(np.log(np.pi)) - _log_gamma(zeros + ones + 1))
+        nodes = nodes.withColumn("both", F.col("own") if not levels else F.expr(
+            "greatest(own, below) + log1p(exp(-abs(own - below))) - ln(2)"))
+        levels.insert(0, stored(nodes.select(
+            "known", "key", "zeros", "ones", "both",
+            ((ones + 0.5) / (zeros + ones + 1)).alias("one"),
+            F.expr("exp(least(own - ln(2) - both, 0))").alias("stop")), "context-nodes"))
+    # Node tables are small as files but not in memory, hence no join may broadcast them.
+    # The estimates of all contexts up to a node sum to base + rest * (what longer ones say).
+    above = None
+    for depth, nodes in enumerate(levels):
+        if above is None:
+            placed = nodes.selectExpr("*", "0D as base", "1D as rest", "0.5D as shorter")
+        else:
+            placed = nodes.withColumn("parent", _shorter(depth - 1)).join(
+                above.hint("merge"), ["known", "parent"])
+        above = placed.selectExpr(
+            "known", "key as parent", "base + rest * stop * one as base",
+            "rest * (1 - stop) as rest",
+            "if(zeros + ones > 0, base + rest * one, shorter) as shorter")
+    chance = above.selectExpr("known", "parent as key", "shorter as chance")
+    return stored(_bits(sequences.select("code")).join(
+        chance.hint("merge"), ["known", "key"]).groupBy("code").agg(
+        F.sum(F.expr("log10(if(bit = 1, chance, 1 - chance))")).alias("cost")), "sequence-costs")
+
+
+def _counted(texts: DataFrame, with_words: bool) -> DataFrame:
+    """Counts of byte sequences, and of words if asked for, over all texts: (kind, code, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {"bytes": [], "word": []}
             for block in text_blocks(batch.column("text"), _SCAN_BYTES):
                 parts["bytes"].append(np.unique(byte_sequences(block)[0], return_counts=True))
+                if not with_words:
+                    continue
                 words = find_words(block.data, block.offsets)
                 hashes = span_hashes(lower_ascii(block.data), words.starts, words.ends)
                 parts["word"].append(np.unique(hashes.view(np.int64), return_counts=True))
-            parts["word"].append((np.array([END]), np.array([batch.num_rows])))
+            if with_words:
+                parts["word"].append((np.array([END]), np.array([batch.num_rows])))
             for kind, pieces in parts.items():
                 if not pieces:
                     continue
@@ -153,15 +147,38 @@ def _counted(training: DataFrame) -> DataFrame:
                     [pa.array([kind] * len(codes)), pa.array(codes), pa.array(n.astype(np.int64))],
                     ["kind", "code", "n"])
 
-    return stored(training.select("text").mapInArrow(count, "kind string, code long, n long")
+    return stored(texts.select("text").mapInArrow(count, "kind string, code long, n long")
                   .groupBy("kind", "code").agg(F.sum("n").alias("n")), "corpus-counts")
 
 
-def _arrays(rows: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.select("code", "n").toArrow()
-    codes, counts = table["code"].to_numpy().astype(kind), table["n"].to_numpy()
+def _frequent(rows: DataFrame, most: int) -> DataFrame:
+    """Rows with the highest ``n``: as many as ``most`` allows without parting similar counts."""
+    level = F.floor(F.log2("n") * 8)
+    least = None
+    for size in rows.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).orderBy(
+            F.desc("level")).collect():
+        most -= size["rows"]
+        if most < 0:
+            break
+        least = size["level"]
+    return rows.where(F.lit(False) if least is None else level >= least)
+
+
+def _arrays(rows: DataFrame, value: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    table = rows.select("code", value).toArrow()
+    codes, values = table["code"].to_numpy().astype(kind), table[value].to_numpy()
     order = np.argsort(codes)
-    return codes[order], counts[order].astype(np.float64)
+    return codes[order], values[order].astype(np.float64)
+
+
+def _look_up(codes: np.ndarray, table: np.ndarray, values: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Which codes the sorted table holds, and their values (0 for others)."""
+    if not len(table):
+        return np.zeros(len(codes), dtype=bool), np.zeros(len(codes))
+    at = np.minimum(np.searchsorted(table, codes), len(table) - 1)
+    held = table[at] == codes
+    return held, np.where(held, values[at], 0.0)
 
 
 def score_language(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -172,33 +189,36 @@ def score_language(documents: DataFrame, training: DataFrame) -> DataFrame:
     context tree) and bits_per_byte. Null texts count as empty. Without training texts the
     tree gives each bit one half.
     """
-    counts = _counted(training)
-    sequences, words = counts.where("kind = 'bytes'"), counts.where("kind = 'word'")
-    tree = build_tree({
-        depth: _arrays(sequences.groupBy(F.expr(f"code & {2**(8 * depth + 8) - 1}").alias("code"))
-                       .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code")
-                       .limit(TREE_SEQUENCES if depth > 2 else 2**24), np.uint64)
-        for depth in range(2, DEPTH + 1)})
+    counts = _counted(training, with_words=True)
+    words = counts.where("kind = 'word'")
+    trained = counts.where("kind = 'bytes'").select("code", "n")
+    wanted = _counted(documents, with_words=False).select("code", F.col("n").alias("uses"))
+    sequences = stored(trained.join(wanted, "code", "full").select(
+        "code", F.coalesce("n", F.lit(0)).alias("n"), "uses"), "sequences")
+    costs = sequence_costs(sequences.select("code", "n")).hint("merge")
+    usual, cost = _arrays(_frequent(sequences.where("uses > 0").select(
+        "code", F.col("uses").alias("n")), COMMON_SEQUENCES).join(costs, "code"), "cost", np.uint64)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common, often = _arrays(words.orderBy(F.desc("n"), "code").limit(COMMON_WORDS), np.int64)
+    common, often = _arrays(_frequent(words, COMMON_WORDS), "n", np.int64)
     gains = np.log10(often + SMOOTHING)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results: list[tuple[np.ndarray, ...]] = []
             rare: list[np.ndarray] = []
+            unusual: list[np.ndarray] = []
             for block in text_blocks(batch.column("text"), _SCAN_BYTES):
                 codes, bounds = byte_sequences(block)
                 short, place = np.unique(codes, return_inverse=True)
-                chance = segment_sums(tree.log10(short)[place], bounds)
+                held, chance = (x[place] for x in _look_up(short, usual, cost))
+                unusual += [codes[a:b][~held[a:b]] for a, b in zip(bounds[:-1], bounds[1:])]
                 found = find_words(block.data, block.offsets)
                 hashes = span_hashes(lower_ascii(block.data), found.starts,
                                      found.ends).view(np.int64)
-                at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
-                known = common[at] == hashes if len(common) else np.zeros(len(hashes), dtype=bool)
-                gain = np.where(known, gains[at], 0.0) if len(common) else np.zeros(len(hashes))
+                known, gain = _look_up(hashes, common, gains)
                 results.append((np.diff(found.bounds) + 1, segment_sums(known, found.bounds),
-                                segment_sums(gain, found.bounds), chance, np.diff(block.offsets)))
+                                segment_sums(gain, found.bounds), segment_sums(chance, bounds),
+                                np.diff(block.offsets)))
                 rare += [hashes[a:b][~known[a:b]]
                          for a, b in zip(found.bounds[:-1], found.bounds[1:])]
             columns = [np.concatenate(c) for c in zip(*results)] if results else [[]] * 5
@@ -206,13 +226,17 @@ def score_language(documents: DataFrame, training: DataFrame) -> DataFrame:
                 [batch.column("row"), batch.column("doc_id"),
                  *(pa.array(c, k) for c, k in zip(columns, (
                      pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))),
-                 pa.array(rare, pa.list_(pa.int64()))],
-                ["row", "doc_id", "n_tokens", "known", "gain", "score", "n_bytes", "rare"])
+                 pa.array(rare, pa.list_(pa.int64())),
+                 pa.array([u.view(np.int64) for u in unusual], pa.list_(pa.int64()))],
+                ["row", "doc_id", "n_tokens", "known", "gain", "held", "n_bytes", "rare",
+                 "unusual"])
 
     scored = stored(documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, known long, gain double, score double, "
-               "n_bytes long, rare array<long>"), "language-scores")
+        score, "row long, doc_id long, n_tokens long, known long, gain double, held double, "
+               "n_bytes long, rare array<long>, unusual array<long>"), "language-scores")
+    others = (scored.select("row", F.explode("unusual").alias("code")).join(costs, "code")
+              .groupBy("row").agg(F.sum("cost").alias("other_cost")))
     met = (scored.select("row", F.explode("rare").alias("code")).join(words, "code")
            .groupBy("row").agg(F.count("*").alias("more"),
                                F.sum(F.log10(F.col("n") + SMOOTHING)).alias("more_gain")))
@@ -222,7 +246,9 @@ def score_language(documents: DataFrame, training: DataFrame) -> DataFrame:
     base = (F.col("gain") + F.coalesce("more_gain", F.lit(0.0))
             + unknown * float(np.log10(SMOOTHING)) + float(np.log10(ends + SMOOTHING))
             - F.col("n_tokens") * float(np.log10(total + SMOOTHING * (distinct + 1))))
-    return scored.join(met, "row", "left").select(
+    scored = scored.join(met, "row", "left").join(others, "row", "left").withColumn(
+        "score", F.col("held") + F.coalesce("other_cost", F.lit(0.0)))
+    return scored.select(
         "doc_id", "n_tokens", (F.col("known") + more + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
         (F.col("score") * float(-np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))

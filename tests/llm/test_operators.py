@@ -6,9 +6,11 @@ All texts, labels and pages are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,22 +145,65 @@ def test_license_phrases_and_notices(spark, odd):
     assert licences.scan_licences(odd).count() == odd.count()
 
 
+def sequences(text):
+    return np.unique(language.byte_sequences(next(language.text_blocks(pa.array([text]))))[0],
+                     return_counts=True)
+
+
+def whole_tree_score(trained, text):
+    """Log10 probability of a text after training on another, with the whole tree in memory."""
+    (codes, counts), (asked, uses) = sequences(trained), sequences(text)
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    total = 0.0
+    for known in range(8):
+        chance, levels, both = np.full(len(asked), 0.5), [], None
+        bit = (codes >> np.uint64(7 - known)) & np.uint64(1)
+        for depth in range(4, -1, -1):
+            mask = np.uint64(2**(8 * depth + known) - 1)
+            keys, at = np.unique((codes >> np.uint64(8 - known)) & mask, return_inverse=True)
+            ones, n = np.bincount(at, counts * bit), np.bincount(at, counts)
+            own = (log_gamma(ones + 0.5) + log_gamma(n - ones + 0.5) - math.log(math.pi)
+                   - log_gamma(n + 1))
+            below = None if both is None else np.bincount(
+                np.searchsorted(keys, levels[-1][1] & mask), both)
+            both = own if below is None else np.logaddexp(own, below) - math.log(2)
+            levels.append((mask, keys, (ones + 0.5) / (n + 1), np.exp(own - math.log(2) - both)))
+        met = np.zeros(len(asked), dtype=bool)
+        for mask, keys, one, stop in levels:
+            key = (asked >> np.uint64(8 - known)) & mask
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            mixed = np.where(met, stop[at] * one[at] + (1 - stop[at]) * chance, one[at])
+            chance = np.where(keys[at] == key, mixed, chance)
+            met |= keys[at] == key
+        bit = (asked >> np.uint64(7 - known)) & np.uint64(1)
+        total += (np.log10(np.where(bit == 1, chance, 1 - chance)) * uses).sum()
+    return total
+
+
+def test_language_model_learns_from_every_sequence(spark, monkeypatch):
+    letters = np.random.default_rng(8).integers(97, 123, 750_000).astype(np.uint8)
+    trained = letters.tobytes().decode()
+    asked = trained[5_000:9_000] + " new " + prose(3, 50)
+    rows = table(spark, [(1, asked, "a")])
+    for text, held in ((trained, language.COMMON_SEQUENCES), (trained[:10_000], 20)):
+        monkeypatch.setattr(language, "COMMON_SEQUENCES", held)
+        scored = language.score_language(rows, table(spark, [(2, text, "a")])).first()
+        assert scored.score == pytest.approx(whole_tree_score(text, asked))
+
+
 def test_language_model_is_a_distribution(spark, odd):
     training = table(spark, [(i, prose(i, 60), "a") for i in range(60)])
     scored = {r.doc_id: r for r in language.score_language(
         table(spark, [(1, prose(500, 60), "a"), (2, "zqxw vvkj qqqq", "a")]), training).collect()}
     assert scored[1].bits_per_byte < 3 < scored[2].bits_per_byte
-    codes, counts = np.unique(language.byte_sequences(
-        next(language.text_blocks(__import__("pyarrow").array([prose(1, 300)]))))[0],
-        return_counts=True)
-    grams = {}
-    for depth in (2, 3, 4):
-        short, at = np.unique(codes & np.uint64(2**(8 * depth + 8) - 1), return_inverse=True)
-        grams[depth] = short, np.bincount(at, weights=counts)
-    tree = language.build_tree(grams)
-    for context in (codes[5] & ~np.uint64(255), np.uint64(0), np.uint64(0x7A7A7A7A00)):
-        assert (10 ** tree.log10(context + np.arange(256, dtype=np.uint64))).sum() == (
-            pytest.approx(1, abs=1e-5))
+    codes, counts = sequences(prose(1, 300))
+    trained = dict(zip(codes.tolist(), counts.tolist()))
+    for context in (int(codes[5]) & ~255, 0, 0x7A7A7A7A00):
+        asked = trained | {c: trained.get(c, 0) for c in range(context, context + 256)}
+        costs = language.sequence_costs(spark.createDataFrame(
+            list(asked.items()), "code long, n long")).where(
+            F.col("code").between(context, context + 255)).collect()
+        assert len(costs) == 256 and sum(10 ** r.cost for r in costs) == pytest.approx(1, abs=1e-5)
     assert language.score_language(odd, odd.limit(0)).count() == odd.count()
 
 
