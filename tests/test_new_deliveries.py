@@ -39,6 +39,23 @@ def test_days_that_land_later_are_built_and_loaded_in_full(spark, tiny, scratch)
     assert lake.table("fact_orders").count() > before
 
 
+def test_rows_that_land_later_on_a_loaded_day_are_applied(spark, tiny, scratch):
+    source = f"{scratch}/in"
+    deliver(spark, tiny, source, "2023-01-01", "2024-07-08 18:30:00")
+    early = Lakehouse(spark, source, f"{scratch}/early")
+    first = IncrementalLoader(early).run().where("batch_date = '2024-07-08'").collect()
+    assert sum(r.inserted for r in first) > 0
+    deliver(spark, tiny, source, "2024-07-08 18:30:00", "2024-07-20")
+    report = sorted(map(tuple, IncrementalLoader(early).run().collect()))
+    whole = Lakehouse(spark, source, f"{scratch}/whole")
+    assert report == sorted(map(tuple, IncrementalLoader(whole).run().collect()))
+    for name in ("dim_customer", "dim_product", "fact_orders", "fact_events"):
+        columns = [c for c in whole.table(name).columns if not c.endswith("_sk")]
+        assert sorted(map(str, early.table(name).select(columns).collect())) == sorted(
+            map(str, whole.table(name).select(columns).collect()))
+    assert report == sorted(map(tuple, IncrementalLoader(early).run().collect()))
+
+
 def test_failed_staging_keeps_the_earlier_warehouse(spark, tiny, scratch):
     source = f"{scratch}/in"
     deliver(spark, tiny, source, "2023-01-01", "2024-02-01")
