@@ -32,7 +32,10 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
 UNSEEN = frozenset("script style noscript template head title iframe svg canvas object "
-                   "form button select textarea option".split())
+                   "button select textarea option".split())
+#: A form with any of these is part of the page, which may stand in one form as a whole; other
+#: forms are mere controls with their captions.
+PROSE = frozenset("article main p h1 h2 h3 h4 h5 h6".split())
 ASIDE = frozenset("nav footer aside header menu dialog".split())
 MAIN = frozenset(("article", "main"))
 ASIDE_NAMES = re.compile(
@@ -114,16 +117,28 @@ def traits(block: Block) -> tuple[str, ...]:
             f"length {min(size, 1000).bit_length() // 2}", f"links {math.ceil(2 * share)}")
 
 
+def unseen(blocks: list[Block]) -> list[bool]:
+    """Which blocks can hold no main text, whatever the model says of them."""
+    prose = [block.tag in PROSE for block in blocks]
+    for i in range(len(blocks) - 1, 0, -1):
+        prose[blocks[i].parent] |= prose[i]
+    hidden: list[bool] = []
+    for block, holds in zip(blocks, prose):
+        hidden.append(block.tag in UNSEEN or block.tag == "form" and not holds
+                      or block.parent >= 0 and hidden[block.parent])
+    return hidden
+
+
 def declared(blocks: list[Block]) -> list[bool] | None:
     """States that a page's own markup gives its blocks; None if it names no main part."""
     if not any(b.tag in MAIN for b in blocks):
         return None
     states: list[bool] = []
     barred: list[bool] = []
-    for block in blocks:
+    for block, hidden in zip(blocks, unseen(blocks)):
         inside = block.parent >= 0 and states[block.parent]
         below = block.parent >= 0 and barred[block.parent]
-        off = below or block.tag in UNSEEN or block.named == "aside" or (
+        off = below or hidden or block.named == "aside" or (
             block.tag in ASIDE and not (inside and block.tag == "header"))
         barred.append(off)
         states.append(not off and (inside or block.tag in MAIN))
@@ -208,10 +223,9 @@ def train_pages(pages: DataFrame, sample: int = SAMPLE_PAGES) -> TreeModel:
 def main_text(html: str | None, model: TreeModel) -> str:
     """Text of the content blocks in page order, one line each."""
     blocks = page_blocks(html)
-    hidden: list[bool] = []
+    hidden = unseen(blocks)
     lines: dict[tuple[int, int], list[str]] = {}
     for i, (block, chance) in enumerate(zip(blocks, model.marginals(blocks))):
-        hidden.append(block.tag in UNSEEN or block.parent >= 0 and hidden[block.parent])
         if not hidden[i] and chance >= 0.5:
             for order, text in block.text:
                 lines.setdefault((order, i), []).append(text)

@@ -247,6 +247,21 @@ def test_page_text_keeps_the_article(spark):
     assert len(got) == 23
 
 
+def test_page_inside_one_form_keeps_its_article(spark):
+    search = "<form><label>Find</label> here <input name=q><button>Go</button></form>"
+    article = "<h1>Head</h1><p>First line of some length.</p><p>Second line, longer still.</p>"
+    plain = f"<body><nav><a href=x>menu</a></nav>{search}<article>{article}</article></body>"
+    whole = (f"<body><form id=page><nav><a href=x>menu</a></nav><article>{article}"
+             "<select><option>one</option></select></article></form></body>")
+    for known in ([plain], [whole], [plain, whole]):
+        model = pages.train_pages(spark.createDataFrame(
+            [(i, "u", known[i % len(known)]) for i in range(20)],
+            "page_id long, url string, html string"))
+        for page in (plain, whole):
+            assert pages.main_text(page, model) == (
+                "Head\nFirst line of some length.\nSecond line, longer still.")
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(5)
     vectors = random_.normal(size=(300, 12)).round(1)
