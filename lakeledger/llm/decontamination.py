@@ -183,16 +183,28 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 codes = span_hashes(lower_ascii(block.data), words.starts, words.ends)
                 pairs = rolling_hashes(codes, 2)
                 sums = np.concatenate([[0], np.cumsum(table[pair_slots(pairs)])])
-                dense = np.flatnonzero(sums[least:] - sums[:len(sums) - least] >= share)
+                dense = np.flatnonzero(sums[least:] - sums[:max(0, len(sums) - least)] >= share)
                 texts = np.unique(np.searchsorted(words.bounds, dense, side="right") - 1)
                 # A dense run may begin in the text before the one that holds the passage.
-                texts = np.unique(np.concatenate([texts, texts + 1]))
+                # Texts shorter than a run are judged by all their pairs.
+                begins, ends = words.bounds[:-1], words.bounds[1:]
+                held = sums[np.maximum(ends - 1, begins).clip(0, len(sums) - 1)] - sums[
+                    begins.clip(0, len(sums) - 1)]
+                brief = np.flatnonzero((ends - begins <= least) & (held >= share))
+                texts = np.unique(np.concatenate([texts, texts + 1, brief]))
                 for text in texts[texts < block.rows]:
                     a, b = words.bounds[text], words.bounds[text + 1]
                     for size in sizes:
-                        if size > b - a:
-                            break
                         slack = edits_allowed(size)
+                        if size - slack > b - a:
+                            break
+                        if size > b - a:
+                            shared = table[pair_slots(pairs[a:b - 1], size)].sum()
+                            if shared >= max(1, size - 1 - 2 * slack):
+                                found.append((keys[block.first + text], 0))
+                                passages.append(np.pad(codes[a:b], (0, size - (b - a))))
+                                around.append(codes[a:b])
+                            continue
                         for start in best_placed(
                                 table[pair_slots(pairs[a:b - 1], size)], size).tolist():
                             begin = max(0, start - slack)

@@ -121,6 +121,22 @@ def test_leaks_are_found_with_small_edits_only(spark, odd):
     assert clean.columns == rows.columns and clean.count() == 2 + odd.count()
 
 
+def leaks(spark, texts, items):
+    rows = table(spark, [(i, t, "a") for i, t in enumerate(texts)])
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id, r.edits, r.first_word) for r in rows.select(
+        "doc_id", F.xxhash64("text").alias("text_key")).join(
+        decontamination.leaked_passages(rows, bench), "text_key").collect()}
+
+
+def test_leaks_in_texts_shorter_than_the_item(spark):
+    items = [prose(60 + i, 50) for i in range(4)]
+    texts = [" ".join(w for j, w in enumerate(item.split()) if j != 9 * i + 5)
+             for i, item in enumerate(items)]
+    assert leaks(spark, [*texts, prose(70, 49), "one", " ".join(items[0].split()[:39])], items) == {
+        (i, i, 1, 0) for i in range(4)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, odd):
     rows = table(spark, [(i, prose(i, 1 + i % 40), "abc"[i % 7 % 3]) for i in range(900)])
     got = mixing.mix_documents(rows).collect()
