@@ -3,7 +3,11 @@
 Texts are compared as sequences of words without case and punctuation. An item counts as
 contained if some passage is within 20% of the item's words in edit distance.
 
-1. Passages of every item's length are considered at every word. Those that share too few
+In scripts without spaces each character counts as a word. Items of under five words have no
+room for edits and are looked up by a hash of all their words; for the others:
+
+1. Passages of every item's length are considered at every word, and texts that are shorter than
+   an item by no more than the words it may lack as a whole. Those that share too few
    word pairs with items of that length to be within the distance are skipped; of
    neighbouring passages only the best placed go on.
 2. A random walk embeds each passage and item: it repeats or advances along the words by coin
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.textblocks import (
+    Words,
     find_words,
     lower_ascii,
     mix,
@@ -33,7 +38,7 @@ from lakeledger.llm.textblocks import (
 from lakeledger.session import checkpoint_root
 
 MAX_EDITS = 0.2
-#: Items of fewer words are too common to tell a leak by.
+#: Items of fewer words are found word for word only.
 MIN_WORDS = 5
 #: Random walks, and samples of positions drawn from each.
 WALKS, SAMPLES, SAMPLED = 6, 6, 3
@@ -41,6 +46,37 @@ WALKS, SAMPLES, SAMPLED = 6, 6, 3
 PAIR_BITS = 1 << 23
 
 WORD_BYTES = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
+#: Characters that are words by themselves (1), as their scripts put no spaces between words, and
+#: the punctuation of these scripts (2).
+ALONE = np.zeros(1 << 21, dtype=np.uint8)
+for _first, _last in ((0xE00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x2FDF), (0x3040, 0x312F),
+                      (0x31A0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+                      (0x20000, 0x3FFFF), (0x3005, 0x3007)):
+    ALONE[_first:_last + 1] = 1
+for _first, _last in ((0x3000, 0x3004), (0x3008, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20),
+                      (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)):
+    ALONE[_first:_last + 1] = 2
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Runs of letters and digits, and single characters of scripts without spaces."""
+    words = find_words(data, offsets, WORD_BYTES)
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead + 2 + (data[lead] >= 0xF0) < len(data)]
+    first, second, third = (data[lead + i].astype(np.int64) & 63 for i in range(3))
+    long = data[lead] >= 0xF0
+    point = (first & 15) << 12 | second << 6 | third
+    point[long] = ((first[long] & 7) << 18 | second[long] << 12 | third[long] << 6
+                   | data[lead[long] + 3] & 63)
+    kind = ALONE[point]
+    if not kind.any():
+        return words
+    chosen = lead[kind > 0]
+    cuts = np.setdiff1d(np.concatenate([chosen, chosen + 3 + long[kind > 0]]),
+                        np.concatenate([words.starts, words.ends]))
+    starts, ends = np.union1d(words.starts, cuts), np.union1d(words.ends, cuts)
+    kept = ~np.isin(starts, lead[kind == 2])
+    return Words(starts[kept], ends[kept], np.searchsorted(starts[kept], offsets))
 
 
 def pair_slots(pairs: np.ndarray, size: int = 0) -> np.ndarray:
@@ -55,7 +91,7 @@ def edits_allowed(words: int) -> int:
 def word_codes(column: pa.Array) -> Iterator[np.ndarray]:
     """Hashes of each text's words, in order."""
     for block in text_blocks(column):
-        words = find_words(block.data, block.offsets, WORD_BYTES)
+        words = split_words(block.data, block.offsets)
         codes = span_hashes(lower_ascii(block.data), words.starts, words.ends)
         for a, b in zip(words.bounds[:-1], words.bounds[1:]):
             yield codes[a:b]
@@ -134,13 +170,18 @@ def _items(benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             words = list(word_codes(batch.column("text")))
             rows = [i for i, w in enumerate(words) if len(w) >= MIN_WORDS]
+            short = [i for i, w in enumerate(words) if 0 < len(w) < MIN_WORDS]
+            keys = sketch([words[i] for i in rows]).view(np.int64).tolist()
+            keys += [rolling_hashes(words[i], len(words[i])).view(np.int64).tolist() for i in short]
+            pairs = [np.concatenate([pair_slots(rolling_hashes(words[i], 2), size)
+                                     for size in (0, len(words[i]))]) for i in rows]
+            pairs += [pair_slots(rolling_hashes(words[i], len(words[i])), len(words[i]))
+                      for i in short]
+            rows += short
             words = [words[i] for i in rows]
-            keys = sketch(words).view(np.int64)
-            pairs = [np.concatenate([pair_slots(rolling_hashes(w, 2), size)
-                                     for size in (0, len(w))]) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item_id").take(pa.array(rows, pa.int64())), _codes(words),
-                 pa.array(keys.tolist(), pa.list_(pa.int64())),
+                 pa.array(keys, pa.list_(pa.int64())),
                  pa.array([p.tolist() for p in pairs], pa.list_(pa.int32()))],
                 ["item_id", "item_words", "item_keys", "pairs"])
 
@@ -152,7 +193,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found per text: (text_key, item_id, edits, first_word, item_size).
 
     ``text_key`` is ``xxhash64`` of the text. One row per text and item, for the closest
-    passage. Texts and items that are null, and items under five words, match nothing. What
+    passage. Texts and items that are null or have no words match nothing. What
     each task receives of the benchmark is a bit table of fixed size and its distinct lengths;
     items and passages meet in a join.
     """
@@ -162,8 +203,10 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = np.zeros(PAIR_BITS, dtype=bool)
     known[slots] = True
     known = np.packbits(known)
-    sizes = sorted(int(r[0]) for r in items.select(
+    lengths = sorted(int(r[0]) for r in items.select(
         F.expr("octet_length(item_words) div 8")).distinct().toLocalIterator())
+    short = [n for n in lengths if 0 < n < MIN_WORDS]
+    sizes = [n for n in lengths if n >= MIN_WORDS]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(known).view(bool)
@@ -173,14 +216,27 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         share = min((-(-max(1, n - 1 - 2 * edits_allowed(n)) // -(-(n - 1) // least))
                      for n in sizes), default=0)
         for batch in batches:
-            if not sizes:
+            if not lengths:
                 return
             keys = batch.column("text_key").to_numpy()
             found, passages, around = [], [], []
-            row = -1
+            exact, exact_words, exact_keys = [], [], []
             for block in text_blocks(batch.column("text")):
-                words = find_words(block.data, block.offsets, WORD_BYTES)
+                words = split_words(block.data, block.offsets)
                 codes = span_hashes(lower_ascii(block.data), words.starts, words.ends)
+                for size in short:
+                    runs = rolling_hashes(codes, size)
+                    at = np.flatnonzero(table[pair_slots(runs, size)])
+                    text = np.searchsorted(words.bounds, at, side="right") - 1
+                    at, text = (x[at + size <= words.bounds[text + 1]] for x in (at, text))
+                    # The first of equal runs in a text is enough.
+                    once = np.unique(runs[at] ^ mix(text.astype(np.uint64)), return_index=True)[1]
+                    for start, row in zip(at[once].tolist(), text[once].tolist()):
+                        exact.append((keys[block.first + row], start - words.bounds[row]))
+                        exact_words.append(codes[start:start + size])
+                        exact_keys.append(runs[start:start + 1].view(np.int64).tolist())
+                if not sizes:
+                    continue
                 pairs = rolling_hashes(codes, 2)
                 sums = np.concatenate([[0], np.cumsum(table[pair_slots(pairs)])])
                 dense = np.flatnonzero(sums[least:] - sums[:max(0, len(sums) - least)] >= share)
@@ -211,11 +267,13 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                             found.append((keys[block.first + text], begin))
                             passages.append(codes[a + start:a + start + size])
                             around.append(codes[a + begin:min(b, a + start + size + slack)])
-            if found:
+            if found or exact:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[0] for x in found], pa.int64()),
-                     pa.array([x[1] for x in found], pa.int32()), _codes(around),
-                     pa.array(sketch(passages).view(np.int64).tolist(), pa.list_(pa.int64()))],
+                    [pa.array([x[0] for x in found + exact], pa.int64()),
+                     pa.array([x[1] for x in found + exact], pa.int32()),
+                     _codes(around + exact_words),
+                     pa.array(sketch(passages).view(np.int64).tolist() + exact_keys,
+                              pa.list_(pa.int64()))],
                     ["text_key", "begin", "words", "keys"])
 
     keyed = documents.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")

@@ -137,6 +137,14 @@ def test_leaks_in_texts_shorter_than_the_item(spark):
         (i, i, 1, 0) for i in range(4)}
 
 
+def test_leaks_of_short_items_and_of_scripts_without_spaces(spark):
+    chinese = "水在標準大氣壓下的沸點是多少度？"
+    texts = ["請回答，" + chinese + "答案是一百度。", "Well: Name the  CAPITAL, please", "name capital the",
+             "今天天氣很好，我們去公園散步吧。", "name the", "capital ราคาเท่าไร"]
+    assert leaks(spark, texts, [chinese, "name the capital", "ราคา", "?!"]) == {
+        (0, 0, 0, 3), (1, 1, 0, 1), (5, 2, 0, 1)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, odd):
     rows = table(spark, [(i, prose(i, 1 + i % 40), "abc"[i % 7 % 3]) for i in range(900)])
     got = mixing.mix_documents(rows).collect()
