@@ -14,6 +14,7 @@ from lakeledger.llm.neighbours import nearest
 from lakeledger.llm.pages import extract_text, train_pages
 from lakeledger.llm.quality import score_quality, train_quality
 from lakeledger.llm.repeats import remove_repeats
+from lakeledger.llm.resampling import draw_documents
 from lakeledger.llm.simhash import near_duplicates
 from lakeledger.llm.toxicity import score_toxicity, train_toxicity
 from lakeledger.session import data_file
@@ -100,3 +101,10 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_language(documents, documents.where(fold("doc_id", 10) != 0))
     return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens",
                          "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of the documents that looks most like the benchmark, with all weights."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return draw_documents(documents, _table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
