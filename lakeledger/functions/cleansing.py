@@ -67,11 +67,13 @@ def _timestamp(y: Column, m: Column, d: Column,
                hh: Column | None = None, mi: Column | None = None,
                ss: Column | None = None) -> Column:
     zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
+    # Without this check second 60 would become the next minute.
+    made = F.try_make_timestamp_ntz(
         y.cast("int"), m.cast("int"), d.cast("int"),
         (hh if hh is not None else zero).cast("int"),
         (mi if mi is not None else zero).cast("int"),
         (ss if ss is not None else zero).cast("decimal(16,6)"))
+    return made if ss is None else F.when(ss.cast("int") < 60, made)
 
 
 def clean_dates(c: ColumnOrName) -> Column:

@@ -18,9 +18,20 @@ from pyspark.sql import functions as F
 from .functions import clean_currency, clean_dates, coerce_numeric, python_float_text
 from .functions import row_hash as row_hash_of
 from .functions import validate_email as email_flag
+from .operators.joins import broadcast_if_small
 from .operators.quality import rejected_sample as sample_of_rejects
 from .operators.quality import summarize_rejects
-from .plans import analytics, checks, deliveries, layout, models, pipeline, reports
+from .plans import (
+    analytics,
+    checks,
+    deliveries,
+    layout,
+    models,
+    pipeline,
+    repair,
+    reports,
+    timelines,
+)
 from .plans.incremental import IncrementalLoader
 from .plans.lakehouse import Lakehouse
 from .plans.staging import SPECS, stage_frame
@@ -294,8 +305,9 @@ def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Recreate all staging and warehouse tables empty, in a lakehouse of its own."""
+    """Load a lakehouse of its own from the deliveries, then recreate all its tables empty."""
     lake = Lakehouse(spark, folder, fresh_work_path(spark, "reset"))
+    lake.build()
     return lake.reset()
 
 
@@ -329,6 +341,16 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.customer_history(_staged(spark, folder, "customers"))
 
 
+def profile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source column of the five deliveries profiled as delivered."""
+    return deliveries.profile_deliveries(_raw(spark, folder))
+
+
+def trace_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every delivered row, per file."""
+    return deliveries.trace_deliveries(_raw(spark, folder))
+
+
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.payment_reconciliation(_table(spark, folder, "fact_orders"),
                                              _staged(spark, folder, "payments"))
@@ -391,6 +413,38 @@ def co_purchased_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.co_purchased_products(_tables(spark, folder))
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for each customer, by what buyers of its products also ordered."""
+    tables = _tables(spark, folder)
+    pairs = fresh_work_path(spark, "product-pairs")
+    analytics.co_purchased_products(tables).write.parquet(pairs)
+    return analytics.recommend_products(tables, spark.read.parquet(pairs))
+
+
+def customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct ordering customers per day, month and year, from one stored table."""
+    path = fresh_work_path(spark, "daily-customer-sets")
+    analytics.daily_customer_sets(_tables(spark, folder)).write.parquet(path)
+    return analytics.customers_by_period(spark.read.parquet(path))
+
+
+def attribute_orders_to_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its customer's last site session before it."""
+    return timelines.attribute_orders_to_sessions(_staged(spark, folder, "orders"),
+                                                  _staged(spark, folder, "events"))
+
+
+def segment_revenue_as_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by the customer's segment when ordering, and by that of today."""
+    return timelines.segment_revenue_as_ordered(_staged(spark, folder, "orders"),
+                                                customer_history(spark, folder))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order month as known when the month closed, and as known now."""
+    return timelines.revenue_restatement(_staged(spark, folder, "orders"))
+
+
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_identity_resolution(_table(spark, folder, "dim_customer"))
 
@@ -419,6 +473,15 @@ def resume_load(spark: SparkSession, folder: str) -> DataFrame:
     return _loader(spark, folder).run()
 
 
+def repair_late_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill fact keys whose dimension row landed later, on a branch of the loaded warehouse."""
+    loader = _loader(spark, folder)
+    loader.run()
+    return repair.repair_late_lookups(
+        loader.lake.branch(fresh_work_path(spark, "repaired")),
+        {name: _staged(spark, folder, name) for name in ("orders", "events")})
+
+
 # ---- landed files ----------------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,6 +536,19 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
         "order_id", "customer_sk", "date_sk", "total_amount")
 
 
+def write_clustered_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the event fact for lookups by day and by customer; every event with its file."""
+    tables = _tables(spark, folder)
+    path, _ = layout.write_events_by_day_and_customer(tables["fact_events"],
+                                                      fresh_work_path(spark, "clustered-events"))
+    stored = spark.read.parquet(path).select(
+        "event_id", "customer_sk", "date_sk", F.col("_metadata.file_name").alias("file"))
+    return (stored.join(tables["dim_customer"].select("customer_sk", "customer_id"), "customer_sk",
+                        "left")
+            .join(broadcast_if_small(tables["dim_date"].select("date_sk", "date")), "date_sk", "left")
+            .select("event_id", "customer_sk", "date_sk", "customer_id", "date", "file"))
+
+
 def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Raw deliveries through staging and the warehouse to the ten reports; rows per report."""
     return pipeline.run_etl(_lakehouse(spark, folder))

@@ -7,7 +7,9 @@ analyses use the warehouse facts and dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import page_path, validate_email
@@ -285,3 +287,59 @@ def customer_identity_resolution(dim_customer: DataFrame) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("identity_size"))
     return labels.join(sizes, "component").select(
         "customer_id", F.col("component").alias("identity_id"), "identity_size")
+
+
+def recommend_products(tables: dict[str, DataFrame], pairs: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` products each customer has not ordered that buyers of its products ordered most.
+
+    ``pairs`` comes from :func:`co_purchased_products`. A product's score is the sum of its shared
+    customers with each of the customer's products: a sparse matrix product, joined on the product so
+    that a customer with very many orders is spread over many tasks.
+    """
+    bought = (tables["fact_orders"]
+              .where("customer_sk is not null and product_sk is not null")
+              .select("customer_sk", "product_sk").distinct()
+              .join(tables["dim_product"].select("product_sk", "product_id"), "product_sk")
+              .select("customer_sk", "product_id"))
+    both_ways = pairs.select(F.explode(F.array(
+        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other")),
+        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"))))
+        .alias("p"), "shared_customers").select("p.*", "shared_customers")
+    # A product already ordered enters with a mark instead of being joined away afterwards.
+    scored = (bought.join(both_ways, "product_id")
+              .select("customer_sk", F.col("other").alias("product_id"),
+                      F.col("shared_customers").alias("score"), F.lit(False).alias("owned"))
+              .unionByName(bought.select("customer_sk", "product_id", F.lit(0).cast("long")
+                                         .alias("score"), F.lit(True).alias("owned")))
+              .groupBy("customer_sk", "product_id")
+              .agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
+              .where("not owned and score > 0"))
+    best = Window.partitionBy("customer_sk").orderBy(F.desc("score"), "product_id")
+    return (scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .join(tables["dim_customer"].select("customer_sk", "customer_id"), "customer_sk")
+            .select("customer_id", "position", "product_id", "score"))
+
+
+# ---- exact distinct customers ----------------------------------------------------
+
+def daily_customer_sets(tables: dict[str, DataFrame]) -> DataFrame:
+    """Who ordered on each day, as bitmaps over surrogate keys: (date, bucket, customers).
+
+    A row covers 32,768 keys, so a day needs one row per such range with a customer in it. Sets of
+    any days are combined by ``bitmap_or_agg`` and counted exactly by ``bitmap_count``.
+    """
+    dated = _dated_orders(tables, "date").where("customer_sk is not null")
+    return (dated.groupBy("date", F.bitmap_bucket_number("customer_sk").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_sk")).alias("customers")))
+
+
+def customers_by_period(daily_sets: DataFrame) -> DataFrame:
+    """Exact distinct customers per day, month and year from :func:`daily_customer_sets`."""
+    frames = []
+    for period in ("day", "month", "year"):
+        start = F.col("date") if period == "day" else F.trunc("date", period)
+        sets = (daily_sets.groupBy(start.alias("start"), "bucket")
+                .agg(F.bitmap_or_agg("customers").alias("customers")))
+        frames.append(sets.groupBy("start").agg(F.sum(F.bitmap_count("customers")).alias("customers"))
+                      .select(F.lit(period).alias("period"), "start", "customers"))
+    return reduce(DataFrame.unionByName, frames)

@@ -260,6 +260,13 @@ class Lakehouse:
         if not self.current_paths():
             self.build()
 
+    def branch(self, root: str) -> "Lakehouse":
+        """A new warehouse that starts from this one's current tables, without copying them."""
+        other = Lakehouse(self.spark, self.source, root)
+        other.commit([(name, folder, None, "branch", None, None, None)
+                      for name, folders in self.current_paths().items() for folder in folders])
+        return other
+
     def write_empty(self, folder: str, name: str) -> None:
         schema = WAREHOUSE_SCHEMAS[name]
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/{name}")
