@@ -473,6 +473,12 @@ def resume_load(spark: SparkSession, folder: str) -> DataFrame:
     return _loader(spark, folder).run()
 
 
+def incremental_load_chunked(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-by-day load from the raw deliveries, committed every 200 batch days."""
+    lake = Lakehouse(spark, folder, fresh_work_path(spark, "chunked-load"))
+    return IncrementalLoader(lake, chunk_days=200).run()
+
+
 def repair_late_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Fill fact keys whose dimension row landed later, on a branch of the loaded warehouse."""
     loader = _loader(spark, folder)

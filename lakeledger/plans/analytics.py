@@ -298,22 +298,21 @@ def recommend_products(tables: dict[str, DataFrame], pairs: DataFrame, k: int =
     """
     bought = (tables["fact_orders"]
               .where("customer_sk is not null and product_sk is not null")
-              .select("customer_sk", "product_sk").distinct()
-              .join(tables["dim_product"].select("product_sk", "product_id"), "product_sk")
-              .select("customer_sk", "product_id"))
-    both_ways = pairs.select(F.explode(F.array(
-        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other")),
-        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"))))
-        .alias("p"), "shared_customers").select("p.*", "shared_customers")
-    # A product already ordered enters with a mark instead of being joined away afterwards.
-    scored = (bought.join(both_ways, "product_id")
-              .select("customer_sk", F.col("other").alias("product_id"),
-                      F.col("shared_customers").alias("score"), F.lit(False).alias("owned"))
-              .unionByName(bought.select("customer_sk", "product_id", F.lit(0).cast("long")
-                                         .alias("score"), F.lit(True).alias("owned")))
-              .groupBy("customer_sk", "product_id")
-              .agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
-              .where("not owned and score > 0"))
+              .select("customer_sk", "product_sk").distinct())
+    products = tables["dim_product"].select("product_id", "product_sk")
+    # Numbers instead of texts from here on, as there may be very many pairs.
+    numbered = (pairs.join(products.toDF("product_a", "a"), "product_a")
+                .join(products.toDF("product_b", "b"), "product_b"))
+    both_ways = numbered.select("shared_customers", F.inline(F.array(
+        F.struct(F.col("a").alias("product_sk"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("product_sk"), F.col("a").alias("other")))))
+    # A product already ordered takes part with a score that no sum can make up for.
+    scored = (bought.join(both_ways, "product_sk")
+              .select("customer_sk", F.col("other").alias("product_sk"),
+                      F.col("shared_customers").alias("score"))
+              .unionByName(bought.withColumn("score", F.lit(-(1 << 60)).cast("long")))
+              .groupBy("customer_sk", "product_sk").agg(F.sum("score").alias("score"))
+              .where("score > 0").join(products, "product_sk"))
     best = Window.partitionBy("customer_sk").orderBy(F.desc("score"), "product_id")
     return (scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
             .join(tables["dim_customer"].select("customer_sk", "customer_id"), "customer_sk")

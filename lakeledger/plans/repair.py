@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.latest import latest_per_key
 from ..schemas import DELIVERY_ORDER, DIMENSIONS, FACTS, WAREHOUSE_KEYS
-from .incremental import PART, part_folders
+from .incremental import PART, part_folders, tagged_partitions
 from .lakehouse import Lakehouse
 from .star import shape
 
@@ -32,13 +32,6 @@ LOOKUPS = {
 }
 
 
-def tagged_partitions(lake: Lakehouse, name: str, folders: list[str]) -> DataFrame:
-    """A stored table with the label of the partition that each row lives in, in one scan."""
-    label = F.regexp_extract(F.col("_metadata.file_path"), f"/{PART}=([^/]+)/", 1)
-    base = next(iter(part_folders(["base"])))
-    return lake.read_table(name, folders).withColumn(PART, F.when(label == "", base).otherwise(label))
-
-
 def found_keys(fact: DataFrame, fact_name: str, staged: DataFrame,
                dimensions: dict[str, DataFrame]) -> DataFrame:
     """Keys that NULL lookups of ``fact`` find now: (business key, partition, ``new_*`` keys)."""
