@@ -13,7 +13,9 @@ room for edits and are looked up by a hash of all their words; for the others:
 2. A random walk embeds each passage and item: it repeats or advances along the words by coin
    flips that depend on the word, so nearby sequences soon walk in step again and edit
    distance becomes Hamming distance.
-3. Sampled positions of the embeddings are hashed, in many repetitions, and joined.
+3. Sampled positions of the embeddings are hashed, in many repetitions, and joined. Samples that
+   reach beyond the end of a walk say nothing and are left out. The number of repetitions is set so
+   that at least 95% of passages with as many edits as allowed meet their item, up to 120 words.
 4. Every pair that meets is verified by its exact edit distance.
 """
 
@@ -41,9 +43,9 @@ MAX_EDITS = 0.2
 #: Items of fewer words are found word for word only.
 MIN_WORDS = 5
 #: Random walks, and samples of positions drawn from each.
-WALKS, SAMPLES, SAMPLED = 6, 6, 3
-#: Size in bits of the table of benchmark word pairs that each task receives.
-PAIR_BITS = 1 << 23
+WALKS, SAMPLES, SAMPLED = 12, 6, 3
+#: Bits per benchmark word pair, and bits at least, of the table that each task receives.
+BITS_PER_PAIR, PAIR_BITS = 16, 1 << 23
 
 WORD_BYTES = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
 #: Characters that are words by themselves (1), as their scripts put no spaces between words, and
@@ -79,9 +81,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts[kept], ends[kept], np.searchsorted(starts[kept], offsets))
 
 
-def pair_slots(pairs: np.ndarray, size: int = 0) -> np.ndarray:
-    """Places of word pairs in the bit table; with ``size``, of pairs of items that long."""
-    return (mix(pairs + np.uint64(size)) % np.uint64(PAIR_BITS)).astype(np.int64)
+def pair_codes(pairs: np.ndarray, size: int = 0) -> np.ndarray:
+    """Codes of word pairs in the bit table; with ``size``, of pairs of items that long."""
+    return mix(pairs + np.uint64(size))
 
 
 def edits_allowed(words: int) -> int:
@@ -98,7 +100,10 @@ def word_codes(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def sketch(passages: list[np.ndarray]) -> np.ndarray:
-    """Hashes of sampled positions of each passage's random walks, one row per passage."""
+    """Hashes of sampled positions of each passage's random walks, one row per passage.
+
+    A hash is 0 if one of its positions lies beyond the end of the walk.
+    """
     sizes = np.array([len(p) for p in passages])
     longest = int(sizes.max(initial=0))
     table = np.zeros((len(passages), longest + 1), dtype=np.uint64)
@@ -108,20 +113,23 @@ def sketch(passages: list[np.ndarray]) -> np.ndarray:
     keys = np.empty((len(passages), WALKS * SAMPLES), dtype=np.uint64)
     for walk in range(WALKS):
         at = np.zeros(len(passages), dtype=np.int64)
-        steps = np.zeros((3 * longest, len(passages)), dtype=np.uint64)
-        for step in range(3 * longest):
+        # A walk advances at every other step on average.
+        steps = np.zeros((2 * longest, len(passages)), dtype=np.uint64)
+        for step in range(2 * longest):
             steps[step] = table[rows, at]
             coin = mix(steps[step] + np.uint64(walk * 1_000_003 + step)) & np.uint64(1)
             at = np.minimum(at + coin.astype(np.int64), sizes)
         for sample in range(SAMPLES):
             number = walk * SAMPLES + sample
             key = sizes.astype(np.uint64) + np.uint64(number << 32)
+            inside = np.ones(len(passages), dtype=bool)
             for draw in range(SAMPLED):
                 spot = mix(sizes.astype(np.uint64) * np.uint64(7919)
                            + np.uint64(number * SAMPLED + draw))
-                spot = (spot % np.maximum(3 * sizes, 1).astype(np.uint64)).astype(np.int64)
+                spot = (spot % np.maximum(2 * sizes, 1).astype(np.uint64)).astype(np.int64)
                 key = mix(key * np.uint64(31) + steps[spot, rows])
-            keys[:, number] = key
+                inside &= steps[spot, rows] != 0
+            keys[:, number] = np.where(inside, key, 0)
     return keys
 
 
@@ -173,20 +181,20 @@ def _items(benchmark: DataFrame) -> DataFrame:
             short = [i for i, w in enumerate(words) if 0 < len(w) < MIN_WORDS]
             keys = sketch([words[i] for i in rows]).view(np.int64).tolist()
             keys += [rolling_hashes(words[i], len(words[i])).view(np.int64).tolist() for i in short]
-            pairs = [np.concatenate([pair_slots(rolling_hashes(words[i], 2), size)
+            pairs = [np.concatenate([pair_codes(rolling_hashes(words[i], 2), size)
                                      for size in (0, len(words[i]))]) for i in rows]
-            pairs += [pair_slots(rolling_hashes(words[i], len(words[i])), len(words[i]))
+            pairs += [pair_codes(rolling_hashes(words[i], len(words[i])), len(words[i]))
                       for i in short]
             rows += short
             words = [words[i] for i in rows]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item_id").take(pa.array(rows, pa.int64())), _codes(words),
                  pa.array(keys, pa.list_(pa.int64())),
-                 pa.array([p.tolist() for p in pairs], pa.list_(pa.int32()))],
+                 pa.array([p.view(np.int64).tolist() for p in pairs], pa.list_(pa.int64()))],
                 ["item_id", "item_words", "item_keys", "pairs"])
 
     return benchmark.select("item_id", "text").mapInArrow(
-        encode, "item_id long, item_words binary, item_keys array<long>, pairs array<int>")
+        encode, "item_id long, item_words binary, item_keys array<long>, pairs array<long>")
 
 
 def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -194,13 +202,17 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``text_key`` is ``xxhash64`` of the text. One row per text and item, for the closest
     passage. Texts and items that are null or have no words match nothing. What
-    each task receives of the benchmark is a bit table of fixed size and its distinct lengths;
-    items and passages meet in a join.
+    each task receives of the benchmark is a bit table, of two bytes per word pair, and its distinct
+    lengths; items and passages meet in a join. Equal texts are compared once.
     """
     checkpoint_root(documents.sparkSession)
     items = _items(benchmark).checkpoint()
-    slots = items.select(F.explode("pairs").alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    known = np.zeros(PAIR_BITS, dtype=bool)
+    pairs_held = items.agg(F.sum(F.size("pairs"))).first()[0] or 0
+    bits = max(PAIR_BITS, 1 << (pairs_held * BITS_PER_PAIR).bit_length())
+    slots = (items.select(F.explode("pairs").alias("pair"))
+             .select(F.col("pair").bitwiseAND(F.lit(bits - 1)).alias("slot"))
+             .distinct().toArrow()["slot"].to_numpy())
+    known = np.zeros(bits, dtype=bool)
     known[slots] = True
     known = np.packbits(known)
     lengths = sorted(int(r[0]) for r in items.select(
@@ -210,6 +222,10 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(known).view(bool)
+
+        def listed(pairs: np.ndarray, size: int = 0) -> np.ndarray:
+            return table[(pair_codes(pairs, size) & np.uint64(bits - 1)).astype(np.int64)]
+
         least = sizes[0] - 1 if sizes else 0
         # A passage of n words splits into runs as long as the shortest item; one of them
         # holds at least its share of the known pairs.
@@ -226,7 +242,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 codes = span_hashes(lower_ascii(block.data), words.starts, words.ends)
                 for size in short:
                     runs = rolling_hashes(codes, size)
-                    at = np.flatnonzero(table[pair_slots(runs, size)])
+                    at = np.flatnonzero(listed(runs, size))
                     text = np.searchsorted(words.bounds, at, side="right") - 1
                     at, text = (x[at + size <= words.bounds[text + 1]] for x in (at, text))
                     # The first of equal runs in a text is enough.
@@ -238,7 +254,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 if not sizes:
                     continue
                 pairs = rolling_hashes(codes, 2)
-                sums = np.concatenate([[0], np.cumsum(table[pair_slots(pairs)])])
+                sums = np.concatenate([[0], np.cumsum(listed(pairs))])
                 dense = np.flatnonzero(sums[least:] - sums[:max(0, len(sums) - least)] >= share)
                 texts = np.unique(np.searchsorted(words.bounds, dense, side="right") - 1)
                 # A dense run may begin in the text before the one that holds the passage.
@@ -255,14 +271,14 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         if size - slack > b - a:
                             break
                         if size > b - a:
-                            shared = table[pair_slots(pairs[a:b - 1], size)].sum()
+                            shared = listed(pairs[a:b - 1], size).sum()
                             if shared >= max(1, size - 1 - 2 * slack):
                                 found.append((keys[block.first + text], 0))
                                 passages.append(np.pad(codes[a:b], (0, size - (b - a))))
                                 around.append(codes[a:b])
                             continue
                         for start in best_placed(
-                                table[pair_slots(pairs[a:b - 1], size)], size).tolist():
+                                listed(pairs[a:b - 1], size), size).tolist():
                             begin = max(0, start - slack)
                             found.append((keys[block.first + text], begin))
                             passages.append(codes[a + start:a + start + size])
@@ -276,11 +292,12 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                               pa.list_(pa.int64()))],
                     ["text_key", "begin", "words", "keys"])
 
-    keyed = documents.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")
+    keyed = (documents.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")
+             .dropDuplicates(["text_key"]))
     passages = keyed.mapInArrow(
         scan, "text_key long, begin int, words binary, keys array<long>").withColumn(
         "passage", F.xxhash64("text_key", "begin", "words", "keys")).dropDuplicates(["passage"]).checkpoint()
-    met = (passages.select("passage", F.explode("keys").alias("key"))
+    met = (passages.select("passage", F.explode("keys").alias("key")).where("key != 0")
            .join(items.select("item_id", F.explode("item_keys").alias("key")), "key")
            .select("passage", "item_id").distinct())
     pairs = (met.join(passages.drop("keys"), "passage")
@@ -315,6 +332,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, unchanged."""
-    leaked = leaked_passages(documents, benchmark).select("text_key").distinct()
-    return (documents.withColumn("text_key", F.xxhash64("text"))
-            .join(leaked, "text_key", "left_anti").select(*documents.columns))
+    leaked = leaked_passages(documents, benchmark).select(F.col("text_key").alias("_leaks_key"))
+    return (documents.withColumn("_leaks_key", F.xxhash64("text"))
+            .join(leaked.distinct(), "_leaks_key", "left_anti").select(*[f"`{c}`" for c in
+                                                                        documents.columns]))

@@ -33,9 +33,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that never hold main text.
 UNSEEN = frozenset("script style noscript template head title iframe svg canvas object "
                    "button select textarea option".split())
-#: A form with any of these is part of the page, which may stand in one form as a whole; other
-#: forms are mere controls with their captions.
-PROSE = frozenset("article main p h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters of a paragraph that make a form with a heading more than controls with captions.
+LONG_PARAGRAPH = 200
 ASIDE = frozenset("nav footer aside header menu dialog".split())
 MAIN = frozenset(("article", "main"))
 ASIDE_NAMES = re.compile(
@@ -102,6 +102,12 @@ class _Tree(HTMLParser):
         block.linked += len(data) if self.links else 0
 
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections such as ``<![if IE]>``, known or not, up to the next ``>``."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+
 def page_blocks(html: str | None) -> list[Block]:
     tree = _Tree()
     tree.feed(html or "")
@@ -118,13 +124,24 @@ def traits(block: Block) -> tuple[str, ...]:
 
 
 def unseen(blocks: list[Block]) -> list[bool]:
-    """Which blocks can hold no main text, whatever the model says of them."""
-    prose = [block.tag in PROSE for block in blocks]
+    """Which blocks can hold no main text, whatever the model says of them.
+
+    A page may stand in one form as a whole. Such a form is outside any article and holds one, or a
+    heading with a long paragraph; all others are hidden.
+    """
+    article = [block.tag in MAIN for block in blocks]
+    heading = [block.tag in HEADINGS for block in blocks]
+    prose = [sum(len(text) for _, text in block.text) >= LONG_PARAGRAPH for block in blocks]
     for i in range(len(blocks) - 1, 0, -1):
-        prose[blocks[i].parent] |= prose[i]
+        for holds in (article, heading, prose):
+            holds[blocks[i].parent] |= holds[i]
     hidden: list[bool] = []
-    for block, holds in zip(blocks, prose):
-        hidden.append(block.tag in UNSEEN or block.tag == "form" and not holds
+    within: list[bool] = []
+    for i, block in enumerate(blocks):
+        above = block.parent >= 0 and within[block.parent]
+        page = not above and (article[i] or heading[i] and prose[i])
+        within.append(above or block.tag in MAIN)
+        hidden.append(block.tag in UNSEEN or block.tag == "form" and not page
                       or block.parent >= 0 and hidden[block.parent])
     return hidden
 
@@ -198,9 +215,11 @@ def fit_pages(counts: dict[str, int]) -> TreeModel:
 
 def train_pages(pages: DataFrame, sample: int = SAMPLE_PAGES) -> TreeModel:
     """Count potentials over at most ``sample`` pages whose markup names a main part."""
-    chosen = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-              .select("html", F.xxhash64("url", "page_id").alias("draw"))
-              .orderBy("draw").limit(sample).select("html"))
+    # Only ids are sorted; the pages themselves are read where they lie.
+    draw = F.xxhash64("url", "page_id").alias("draw")
+    drawn = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select(draw).distinct()
+             .orderBy("draw").limit(sample))
+    chosen = pages.select("html", draw).join(F.broadcast(drawn), "draw").select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()

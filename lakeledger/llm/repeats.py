@@ -1,10 +1,10 @@
 """Remove byte strings that occur more than once in a collection of texts.
 
-Every string of 400 bytes that also starts anywhere else, in the same or another text, is
+Every string of a given length, by default 400 bytes, that also starts anywhere else, in the same or another text, is
 found exactly. The search has three steps:
 
-1. Each 400-byte string is assigned to an anchor inside it: the place of the smallest hashed
-   8-byte word among its first 256. Equal strings have their anchors at equal places, so only
+1. Each string is assigned to an anchor inside it: the place of the smallest hashed 8-byte
+   word in its first part (256 of 400 bytes). Equal strings have their anchors at equal places, so only
    texts around anchors with equal content need comparing. One anchor serves about 128
    neighbouring strings.
 2. Anchors whose surroundings are unique, or equal in full, are settled by counting.
@@ -12,7 +12,7 @@ found exactly. The search has three steps:
    equal anchors are aligned, and each round inserts one symbol per string, from the last to
    the first, into the collection's Burrows-Wheeler order while updating the common prefixes
    of neighbours. Columns lie in a sequential temporary file, so a task holds one at a time.
-   Strings whose neighbours share 400 bytes are repeated.
+   Strings whose neighbours share the full length are repeated.
 
 Anchors with very many different surroundings are counted string by string instead of being
 gathered in one task.
@@ -36,24 +36,34 @@ from lakeledger.llm.textblocks import TextBlock, extended, mix, text_blocks
 from lakeledger.session import checkpoint_root
 
 LENGTH = 400
-WINDOW = 256
-#: Bytes from the anchor on that every string of the anchor contains.
-CORE = LENGTH - WINDOW + 1
 _PLACE_BITS = np.uint64(28)
 #: Different surroundings of one anchor content that one task compares at most.
 GROUP_LIMIT = 20_000
 
+#: Columns added for a while to the user's own.
+KEY, SPANS = "_repeats_key", "_repeats_spans"
+
 ANCHOR_FIELDS = "text_key long, core long, around long, at int, first int, last int, copies long"
 
 
-def find_anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
+def window(length: int) -> int:
+    """Places at the start of a string where its anchor can be: a power of two, about half."""
+    return 1 << ((2 * length // 3).bit_length() - 1)
+
+
+def core_size(length: int) -> int:
+    """Bytes from the anchor on that every string of the anchor contains."""
+    return length - window(length) + 1
+
+
+def find_anchors(block: TextBlock, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Row, place, and first and last string start of every anchor in a block.
 
     Starts are byte positions in the block, as is the place.
     """
     none = (np.zeros(0, dtype=np.int64),) * 4
     sizes = np.diff(block.offsets)
-    if not (sizes >= LENGTH).any():
+    if not (sizes >= length).any():
         return none
     data = np.concatenate([block.data, np.zeros(8, dtype=np.uint8)])
     words = np.empty(len(block.data), dtype=np.uint64)
@@ -65,11 +75,11 @@ def find_anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
     ranked &= ~np.uint64((1 << int(_PLACE_BITS)) - 1)
     ranked |= np.arange(len(ranked), dtype=np.uint64)
     width = 1
-    while width < WINDOW:
+    while width < window(length):
         ranked = np.minimum(ranked[:-width], ranked[width:])
         width *= 2
-    rows = np.flatnonzero(sizes >= LENGTH)
-    counts = sizes[rows] - LENGTH + 1
+    rows = np.flatnonzero(sizes >= length)
+    counts = sizes[rows] - length + 1
     row = np.repeat(rows, counts)
     start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts - block.offsets[rows],
                                             counts)
@@ -80,7 +90,7 @@ def find_anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
     return row[opens], place[opens], start[opens], start[closes]
 
 
-def anchors(texts: DataFrame) -> DataFrame:
+def anchors(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Anchors of ``texts(text_key, text)``: hashes of the common core and of everything around.
 
     ``first`` and ``last`` are how many bytes before the anchor its strings start. Equal texts
@@ -88,19 +98,19 @@ def anchors(texts: DataFrame) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
+        digest, core = xxhash.xxh3_64_intdigest, core_size(length)
         for batch in batches:
             keys, rows, copies = np.unique(batch.column("text_key").to_numpy(),
                                            return_index=True, return_counts=True)
             for block in text_blocks(batch.column("text").take(pa.array(rows))):
-                row, place, first, last = find_anchors(block)
+                row, place, first, last = find_anchors(block, length)
                 raw = block.data.tobytes()
-                core = [digest(raw[p:p + CORE]) for p in place.tolist()]
+                cores = [digest(raw[p:p + core]) for p in place.tolist()]
                 around = [digest(raw[a:b]) for a, b in
-                          zip(first.tolist(), (last + LENGTH).tolist())]
+                          zip(first.tolist(), (last + length).tolist())]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[block.first + row]),
-                    pa.array(np.array(core, dtype=np.uint64).view(np.int64)),
+                    pa.array(np.array(cores, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(around, dtype=np.uint64).view(np.int64)),
                     pa.array((place - block.offsets[row]).astype(np.int32)),
                     pa.array((place - first).astype(np.int32)),
@@ -134,14 +144,14 @@ def insert_column(order: np.ndarray, common: np.ndarray, symbols: np.ndarray,
 
 
 def repeated_starts(core: np.ndarray, first: np.ndarray, last: np.ndarray,
-                    around: list[bytes]) -> np.ndarray:
-    """For strings around anchors: which of the starts 0..255 bytes before it are repeated."""
-    count = len(core)
-    width = WINDOW - 1 + LENGTH
+                    around: list[bytes], length: int = LENGTH) -> np.ndarray:
+    """For strings around anchors: which of the starts up to a window before it are repeated."""
+    count, reach, inner = len(core), window(length), core_size(length)
+    width = reach - 1 + length
     with tempfile.TemporaryFile() as columns:
         rows = np.zeros((count, width), dtype=np.uint8)
         for i, (content, before) in enumerate(zip(around, first)):
-            rows[i, WINDOW - 1 - before:WINDOW - 1 - before + len(content)] = np.frombuffer(
+            rows[i, reach - 1 - before:reach - 1 - before + len(content)] = np.frombuffer(
                 content, dtype=np.uint8)
         np.ascontiguousarray(rows.T[::-1]).tofile(columns)
         del rows
@@ -151,18 +161,18 @@ def repeated_starts(core: np.ndarray, first: np.ndarray, last: np.ndarray,
         def next_column() -> np.ndarray:
             return np.frombuffer(columns.read(count), dtype=np.uint8)
 
-        for _ in range(LENGTH - CORE):
+        for _ in range(length - inner):
             order, common = insert_column(order, common, next_column())
         groups = np.unique(core, return_inverse=True)[1]
-        order, common = insert_column(order, common, groups, CORE)
-        columns.seek(CORE * count, 1)
-        found = np.zeros((count, WINDOW), dtype=bool)
-        for before in range(WINDOW):
+        order, common = insert_column(order, common, groups, inner)
+        columns.seek(inner * count, 1)
+        found = np.zeros((count, reach), dtype=bool)
+        for before in range(reach):
             if before:
                 order, common = insert_column(order, common, next_column())
-            if not (common >= LENGTH).any():
+            if not (common >= length).any():
                 continue
-            same = np.cumsum(common < LENGTH) - 1
+            same = np.cumsum(common < length) - 1
             owned = ((last <= before) & (before <= first))[order]
             several = np.bincount(same, weights=owned)[same] >= 2
             found[order[several & owned], before] = True
@@ -179,14 +189,14 @@ def _runs(found: np.ndarray) -> list[list[int]]:
     return [edge[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Runs of repeated strings per text: (text_key, spans), spans being a flat int array.
 
     ``spans`` holds begin, end pairs: the first and the last byte position at which a repeated
     string starts, counted from the start of the text.
     """
     checkpoint_root(texts.sparkSession)
-    found = stored(anchors(texts), "anchors")
+    found = stored(anchors(texts, length), "anchors")
     cores = found.groupBy("core").agg(F.sum("copies").alias("n"), F.min("around").alias("low"),
                                       F.max("around").alias("high")).where("n > 1")
     shared = found.join(cores.select("core", (F.col("low") == F.col("high")).alias("equal")),
@@ -202,7 +212,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     by_text = wanted.groupBy("text_key").agg(F.collect_list(
         F.struct("core", "around", "n", "at", "first", "last")).alias("wanted"))
     start = F.expr("cast(w.at - w.first + 1 as int)")
-    size = F.expr(f"cast(w.first - w.last + {LENGTH} as int)")
+    size = F.expr(f"cast(w.first - w.last + {length} as int)")
     cut = (texts.select("text_key", F.encode("text", "UTF-8").alias("bytes"))
            .join(by_text, "text_key").select("bytes", F.explode("wanted").alias("w"))
            .select("w.*", F.substring("bytes", start, size).alias("content"))
@@ -213,7 +223,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         for table in whole_groups(batches, "core", GROUP_LIMIT):
             first, last = table["first"].to_numpy(), table["last"].to_numpy()
             marks = repeated_starts(table["core"].to_numpy(), first, last,
-                                    table["content"].to_pylist())
+                                    table["content"].to_pylist(), length)
             for i in np.flatnonzero(table["n"].to_numpy() > 1):
                 marks[i, last[i]:first[i] + 1] = True
             yield pa.RecordBatch.from_arrays(
@@ -227,11 +237,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                .select("core", "around", "n", "first", "content",
                        F.explode(F.sequence("last", "first")).alias("before"))
                .withColumn("string", F.xxhash64(F.substring(
-                   "content", F.expr("first - before + 1"), F.lit(LENGTH))))
+                   "content", F.expr("first - before + 1"), F.lit(length))))
                .select("core", "around", "n", "before", "string"))
     often = strings.groupBy("core", "before", "string").agg(F.sum("n").alias("m")).where("m > 1")
-    counted = (strings.join(often, ["core", "before", "string"])
-               .select("core", "around", F.array("before", "before").alias("runs")))
+    counted = (strings.join(often, ["core", "before", "string"]).groupBy("core", "around")
+               .agg(F.flatten(F.collect_list(F.array("before", "before"))).alias("runs")))
     differing = (mixed.join(compared.unionByName(counted).where("size(runs) > 0"),
                             ["core", "around"])
                  .select("text_key", "at", "runs").distinct())
@@ -240,11 +250,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             .groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
-def cut_text(raw: bytes, spans: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:
+def cut_text(raw: bytes, spans: np.ndarray, length: int = LENGTH
+             ) -> tuple[bytes, list[tuple[int, int]]]:
     """Remaining bytes, and the maximal removed runs, after cutting all repeated strings."""
     pairs = np.sort(spans.reshape(-1, 2), axis=1)
     pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-    ends = np.maximum.accumulate(pairs[:, 1] + LENGTH)
+    ends = np.maximum.accumulate(pairs[:, 1] + length)
     opens = np.concatenate([[True], pairs[1:, 0] > ends[:-1]])
     begins = pairs[opens, 0]
     ends = ends[np.append(np.flatnonzero(opens)[1:], len(pairs)) - 1]
@@ -253,32 +264,32 @@ def cut_text(raw: bytes, spans: np.ndarray) -> tuple[bytes, list[tuple[int, int]
     return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), removed
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """Every input row with the outcome of cutting repeated 400-byte strings from its text.
+def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Every input row with the outcome of cutting strings of ``length`` bytes that
+    occur more than once.
 
     Appends ``kept`` (the remaining bytes), ``removed`` (the cut runs as byte spans) and
     ``kept_sha256``; columns of these names are replaced. Strings are judged on the input, so
-    all copies go, the first included. A null text counts as empty; a text shorter than 400
-    bytes stays whole. A cut can fall inside a character, so ``kept`` is binary.
+    all copies go, the first included. A null text counts as empty; a text shorter than
+    ``length`` stays whole. A cut can fall inside a character, so ``kept`` is binary.
     """
-    named = documents.drop("kept", "removed", "kept_sha256", "text_key", "spans")
-    text = F.coalesce("text", F.lit(""))
-    keyed = named.withColumn("text_key", F.xxhash64(text))
-    spans = repeated_spans(keyed.where(F.octet_length("text") >= LENGTH)
-                           .select("text_key", "text"))
-    joined = keyed.join(spans, "text_key", "left").drop("text_key")
+    named = documents.drop("kept", "removed", "kept_sha256")
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    spans = repeated_spans(named.where(F.octet_length("text") >= length).select(
+        key.alias("text_key"), "text"), length)
+    joined = (named.withColumn(KEY, key).join(spans.toDF(KEY, SPANS), KEY, "left").drop(KEY))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for value, runs in zip(batch.column("text"), batch.column("spans")):
+            for value, runs in zip(batch.column("text"), batch.column(SPANS)):
                 raw = value.as_buffer().to_pybytes() if value.is_valid else b""
                 left, gone = (raw, []) if not runs.is_valid else cut_text(
-                    raw, runs.values.to_numpy())
+                    raw, runs.values.to_numpy(), length)
                 kept.append(left)
                 removed.append([{"start": a, "end": b} for a, b in gone])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            own = [c for c in batch.schema.names if c != "spans"]
+            own = [c for c in batch.schema.names if c != SPANS]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in own), pa.array(kept, pa.binary()),
                  pa.array(removed, kind),
