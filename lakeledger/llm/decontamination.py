@@ -25,9 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.stored import stored
 from lakeledger.llm.textblocks import (
     Words,
     find_words,
@@ -47,6 +49,9 @@ WALKS, SAMPLES, SAMPLED = 12, 6, 3
 #: Bits per benchmark word pair, and bits at least, of the table that each task receives.
 BITS_PER_PAIR, PAIR_BITS = 16, 1 << 23
 
+#: Passages that a task remembers to have sent.
+SENT_LIMIT = 500_000
+
 WORD_BYTES = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
 #: Characters that are words by themselves (1), as their scripts put no spaces between words, and
 #: the punctuation of these scripts (2).
@@ -90,6 +95,11 @@ def edits_allowed(words: int) -> int:
     return int(words * MAX_EDITS)
 
 
+def pairs_needed(words: int) -> int:
+    """Word pairs of an item that any passage within the allowed edits still holds."""
+    return max(1, words - 1 - 2 * edits_allowed(words))
+
+
 def word_codes(column: pa.Array) -> Iterator[np.ndarray]:
     """Hashes of each text's words, in order."""
     for block in text_blocks(column):
@@ -133,13 +143,17 @@ def sketch(passages: list[np.ndarray]) -> np.ndarray:
     return keys
 
 
-def best_placed(hits: np.ndarray, size: int) -> np.ndarray:
-    """Starts of passages of ``size`` words that hold enough known pairs, peaks only."""
+def best_placed(hits: np.ndarray, size: int, ends: np.ndarray) -> np.ndarray:
+    """Starts of passages of ``size`` words that hold enough known pairs, peaks only.
+
+    ``hits`` tells which pairs of neighbouring words are known, and ``ends`` where the text of each
+    word ends; passages do not cross texts.
+    """
     sums = np.concatenate([[0], np.cumsum(hits)])
     held = sums[size - 1:] - sums[:len(sums) - size + 1]
+    held[np.arange(size, size + len(held)) > ends[:len(held)]] = -1
     left, right = np.append(-1, held[:-1]), np.append(held[1:], -1)
-    enough = max(1, size - 1 - 2 * edits_allowed(size))
-    return np.flatnonzero((held >= enough) & (held >= left) & (held >= right))
+    return np.flatnonzero((held >= pairs_needed(size)) & (held >= left) & (held >= right))
 
 
 def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -222,21 +236,16 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(known).view(bool)
+        sent: set[int] = set()
 
         def listed(pairs: np.ndarray, size: int = 0) -> np.ndarray:
             return table[(pair_codes(pairs, size) & np.uint64(bits - 1)).astype(np.int64)]
 
-        least = sizes[0] - 1 if sizes else 0
-        # A passage of n words splits into runs as long as the shortest item; one of them
-        # holds at least its share of the known pairs.
-        share = min((-(-max(1, n - 1 - 2 * edits_allowed(n)) // -(-(n - 1) // least))
-                     for n in sizes), default=0)
         for batch in batches:
             if not lengths:
                 return
             keys = batch.column("text_key").to_numpy()
-            found, passages, around = [], [], []
-            exact, exact_words, exact_keys = [], [], []
+            found, around = [], []
             for block in text_blocks(batch.column("text")):
                 words = split_words(block.data, block.offsets)
                 codes = span_hashes(lower_ascii(block.data), words.starts, words.ends)
@@ -248,83 +257,97 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     # The first of equal runs in a text is enough.
                     once = np.unique(runs[at] ^ mix(text.astype(np.uint64)), return_index=True)[1]
                     for start, row in zip(at[once].tolist(), text[once].tolist()):
-                        exact.append((keys[block.first + row], start - words.bounds[row]))
-                        exact_words.append(codes[start:start + size])
-                        exact_keys.append(runs[start:start + 1].view(np.int64).tolist())
+                        found.append((keys[block.first + row], start - words.bounds[row], 0, size))
+                        around.append(codes[start:start + size])
                 if not sizes:
                     continue
                 pairs = rolling_hashes(codes, 2)
-                sums = np.concatenate([[0], np.cumsum(listed(pairs))])
-                dense = np.flatnonzero(sums[least:] - sums[:max(0, len(sums) - least)] >= share)
-                texts = np.unique(np.searchsorted(words.bounds, dense, side="right") - 1)
-                # A dense run may begin in the text before the one that holds the passage.
-                # Texts shorter than a run are judged by all their pairs.
-                begins, ends = words.bounds[:-1], words.bounds[1:]
-                held = sums[np.maximum(ends - 1, begins).clip(0, len(sums) - 1)] - sums[
-                    begins.clip(0, len(sums) - 1)]
-                brief = np.flatnonzero((ends - begins <= least) & (held >= share))
-                texts = np.unique(np.concatenate([texts, texts + 1, brief]))
-                for text in texts[texts < block.rows]:
-                    a, b = words.bounds[text], words.bounds[text + 1]
-                    for size in sizes:
-                        slack = edits_allowed(size)
-                        if size - slack > b - a:
-                            break
-                        if size > b - a:
-                            shared = listed(pairs[a:b - 1], size).sum()
-                            if shared >= max(1, size - 1 - 2 * slack):
-                                found.append((keys[block.first + text], 0))
-                                passages.append(np.pad(codes[a:b], (0, size - (b - a))))
-                                around.append(codes[a:b])
-                            continue
-                        for start in best_placed(
-                                listed(pairs[a:b - 1], size), size).tolist():
-                            begin = max(0, start - slack)
-                            found.append((keys[block.first + text], begin))
-                            passages.append(codes[a + start:a + start + size])
-                            around.append(codes[a + begin:min(b, a + start + size + slack)])
-            if found or exact:
+                begins, lasts = words.bounds[:-1], words.bounds[1:]
+                counts = lasts - begins
+                ends = np.repeat(lasts, counts)
+                text_of = np.repeat(np.arange(block.rows), counts)
+                for size in sizes:
+                    slack, hits = edits_allowed(size), listed(pairs, size)
+                    if len(codes) >= size:
+                        for start in best_placed(hits, size, ends).tolist():
+                            text = text_of[start]
+                            begin = max(begins[text], start - slack)
+                            found.append((keys[block.first + text], begin - begins[text],
+                                          start - begin, size))
+                            around.append(codes[begin:min(lasts[text], start + size + slack)])
+                    for text in np.flatnonzero((counts < size) & (counts >= size - slack)).tolist():
+                        a, b = begins[text], lasts[text]
+                        if hits[a:b - 1].sum() >= pairs_needed(size):
+                            found.append((keys[block.first + text], 0, 0, size))
+                            around.append(codes[a:b])
+            if found:
+                numbers = np.array(found, dtype=np.int64)
+                words = [x.tobytes() for x in around]
+                passage = [xxhash.xxh3_64_intdigest(w, seed=(start << 20) + size) - (1 << 63)
+                           for w, (start, size) in zip(words, numbers[:, 2:].tolist())]
+                # The words of a passage that many texts share are sent once per task.
+                new = [not (p in sent or sent.add(p)) for p in passage]
+                if len(sent) > SENT_LIMIT:
+                    sent.clear()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[0] for x in found + exact], pa.int64()),
-                     pa.array([x[1] for x in found + exact], pa.int32()),
-                     _codes(around + exact_words),
-                     pa.array(sketch(passages).view(np.int64).tolist() + exact_keys,
-                              pa.list_(pa.int64()))],
-                    ["text_key", "begin", "words", "keys"])
+                    [pa.array(numbers[:, 0]), pa.array(numbers[:, 1].astype(np.int32)),
+                     pa.array(passage, pa.int64()), pa.array(numbers[:, 2].astype(np.int32)),
+                     pa.array(numbers[:, 3].astype(np.int32)),
+                     pa.array([w if n else None for w, n in zip(words, new)], pa.binary())],
+                    ["text_key", "begin", "passage", "start", "size", "words"])
 
     keyed = (documents.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")
              .dropDuplicates(["text_key"]))
-    passages = keyed.mapInArrow(
-        scan, "text_key long, begin int, words binary, keys array<long>").withColumn(
-        "passage", F.xxhash64("text_key", "begin", "words", "keys")).dropDuplicates(["passage"]).checkpoint()
-    met = (passages.select("passage", F.explode("keys").alias("key")).where("key != 0")
-           .join(items.select("item_id", F.explode("item_keys").alias("key")), "key")
+    places = stored(keyed.mapInArrow(scan, "text_key long, begin int, passage long, start int, "
+                                           "size int, words binary"), "passages")
+    passages = stored(places.where("words is not null").select("passage", "start", "size", "words")
+                      .dropDuplicates(["passage"]), "distinct-passages")
+
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
+            starts, sizes = (batch.column(c).to_pylist() for c in ("start", "size"))
+            parts = [np.pad(w[a:a + n], (0, n - len(w[a:a + n]))) for w, a, n in zip(
+                texts, starts, sizes)]
+            brief = np.array([n < MIN_WORDS for n in sizes], dtype=bool)
+            keys = np.zeros((len(parts), WALKS * SAMPLES), dtype=np.uint64)
+            if not brief.all():
+                keys[~brief] = sketch([p for p, b in zip(parts, brief) if not b])
+            for i in np.flatnonzero(brief):
+                keys[i, 0] = rolling_hashes(parts[i], sizes[i])[0]
+            row, column = np.nonzero(keys)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("passage").take(pa.array(row)), pa.array(keys[row, column].view(np.int64))],
+                ["passage", "key"])
+
+    met = (passages.select("passage", "start", "size", "words").mapInArrow(embed, "passage long, key long")
+           .join(items.select("item_id", F.explode("item_keys").alias("key")).where("key != 0"), "key")
            .select("passage", "item_id").distinct())
-    pairs = (met.join(passages.drop("keys"), "passage")
+    pairs = (met.join(passages.select("passage", "words"), "passage")
              .join(items.select("item_id", "item_words"), "item_id"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, edits, first, length = [], [], [], []
-            for i, (item, words, begin) in enumerate(zip(
-                    batch.column("item_words").to_pylist(), batch.column("words").to_pylist(),
-                    batch.column("begin").to_pylist())):
+            for i, (item, words) in enumerate(zip(
+                    batch.column("item_words").to_pylist(), batch.column("words").to_pylist())):
                 item, words = np.frombuffer(item, np.uint64), np.frombuffer(words, np.uint64)
                 distance, end = closest(item, words)
                 if distance <= edits_allowed(len(item)):
                     rows.append(i)
                     edits.append(distance)
-                    first.append(begin + max(0, end - len(item)))
+                    first.append(max(0, end - len(item)))
                     length.append(len(item))
             rows = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key").take(rows), batch.column("item_id").take(rows),
+                [batch.column("passage").take(rows), batch.column("item_id").take(rows),
                  pa.array(edits, pa.int32()), pa.array(first, pa.int32()),
                  pa.array(length, pa.int32())],
-                ["text_key", "item_id", "edits", "first_word", "item_size"])
+                ["passage", "item_id", "edits", "first", "item_size"])
 
-    return (pairs.mapInArrow(verify, "text_key long, item_id long, edits int, first_word int, "
-                                     "item_size int")
+    verified = pairs.mapInArrow(verify, "passage long, item_id long, edits int, first int, item_size int")
+    return (places.select("text_key", "begin", "passage").join(verified, "passage")
+            .withColumn("first_word", F.col("begin") + F.col("first"))
             .groupBy("text_key", "item_id")
             .agg(F.min(F.struct("edits", "first_word", "item_size")).alias("best"))
             .select("text_key", "item_id", "best.*"))

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from lakeledger.llm.groups import whole_groups
 from lakeledger.llm.stored import stored
 from lakeledger.llm.textblocks import TextBlock, extended, mix, text_blocks
-from lakeledger.session import checkpoint_root
 
 LENGTH = 400
 _PLACE_BITS = np.uint64(28)
@@ -47,8 +46,11 @@ ANCHOR_FIELDS = "text_key long, core long, around long, at int, first int, last
 
 
 def window(length: int) -> int:
-    """Places at the start of a string where its anchor can be: a power of two, about half."""
-    return 1 << ((2 * length // 3).bit_length() - 1)
+    """Places at the start of a string where its anchor can be, as many as leave it 33 bytes.
+
+    This is a power of two; the more places, the fewer anchors there are.
+    """
+    return 1 << ((length - 32).bit_length() - 1)
 
 
 def core_size(length: int) -> int:
@@ -195,7 +197,6 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``spans`` holds begin, end pairs: the first and the last byte position at which a repeated
     string starts, counted from the start of the text.
     """
-    checkpoint_root(texts.sparkSession)
     found = stored(anchors(texts, length), "anchors")
     cores = found.groupBy("core").agg(F.sum("copies").alias("n"), F.min("around").alias("low"),
                                       F.max("around").alias("high")).where("n > 1")
@@ -213,10 +214,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.struct("core", "around", "n", "at", "first", "last")).alias("wanted"))
     start = F.expr("cast(w.at - w.first + 1 as int)")
     size = F.expr(f"cast(w.first - w.last + {length} as int)")
-    cut = (texts.select("text_key", F.encode("text", "UTF-8").alias("bytes"))
+    cut = stored(texts.select("text_key", F.encode("text", "UTF-8").alias("bytes"))
            .join(by_text, "text_key").select("bytes", F.explode("wanted").alias("w"))
            .select("w.*", F.substring("bytes", start, size).alias("content"))
-           .dropDuplicates(["core", "around"]).checkpoint())
+           .dropDuplicates(["core", "around"]), "surroundings")
     crowded = cut.groupBy("core").agg(F.count("*").alias("rows")).where(f"rows > {GROUP_LIMIT}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +266,9 @@ def cut_text(raw: bytes, spans: np.ndarray, length: int = LENGTH
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Every input row with the outcome of cutting strings of ``length`` bytes that
-    occur more than once.
+    """Every input row with the outcome of cutting strings that occur more than once.
+
+    Strings have ``length`` bytes, which must be 40 or more.
 
     Appends ``kept`` (the remaining bytes), ``removed`` (the cut runs as byte spans) and
     ``kept_sha256``; columns of these names are replaced. Strings are judged on the input, so

@@ -15,7 +15,7 @@ from lakeledger.session import data_file
 
 
 #: Bytes that about 50 words take up. Passages this long are cut if they occur more than once.
-PASSAGE_BYTES = 240
+PASSAGE_BYTES = 288
 
 
 def _packed(docs: DataFrame) -> DataFrame:
