@@ -149,7 +149,8 @@ def best_placed(hits: np.ndarray, size: int, ends: np.ndarray) -> np.ndarray:
     ``hits`` tells which pairs of neighbouring words are known, and ``ends`` where the text of each
     word ends; passages do not cross texts.
     """
-    sums = np.concatenate([[0], np.cumsum(hits)])
+    sums = np.zeros(len(hits) + 1, dtype=np.int32)
+    np.cumsum(hits, out=sums[1:])
     held = sums[size - 1:] - sums[:len(sums) - size + 1]
     held[np.arange(size, size + len(held)) > ends[:len(held)]] = -1
     left, right = np.append(-1, held[:-1]), np.append(held[1:], -1)
@@ -266,8 +267,11 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 counts = lasts - begins
                 ends = np.repeat(lasts, counts)
                 text_of = np.repeat(np.arange(block.rows), counts)
+                known_pairs = np.flatnonzero(listed(pairs))
+                hits = np.zeros(len(pairs), dtype=bool)
                 for size in sizes:
-                    slack, hits = edits_allowed(size), listed(pairs, size)
+                    slack = edits_allowed(size)
+                    hits[known_pairs] = listed(pairs[known_pairs], size)
                     if len(codes) >= size:
                         for start in best_placed(hits, size, ends).tolist():
                             text = text_of[start]
