@@ -474,9 +474,9 @@ def resume_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_load_chunked(spark: SparkSession, folder: str) -> DataFrame:
-    """The day-by-day load from the raw deliveries, committed every 200 batch days."""
+    """The day-by-day load from the raw deliveries, committed every 400 batch days."""
     lake = Lakehouse(spark, folder, fresh_work_path(spark, "chunked-load"))
-    return IncrementalLoader(lake, chunk_days=200).run()
+    return IncrementalLoader(lake, chunk_days=400).run()
 
 
 def repair_late_lookups(spark: SparkSession, folder: str) -> DataFrame:
