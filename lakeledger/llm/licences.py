@@ -2,8 +2,10 @@
 
 Every run of three words of every document is hashed and joined to the places where license
 templates have the same run. Matches vote for a diagonal, the document position minus the
-template position. Neighbouring diagonals are merged, so inserted or missing words do not split
-a notice, and the merged spans are verified by how much of the template they cover.
+template position. Neighbouring diagonals are merged, so a few inserted or missing words do not
+split a notice. The merged spans are verified by how many different places of the template they
+hold: words that only repeat a part of it count once. Diagonals this close also keep the order of
+the template, as swapping two runs of words moves them further apart.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from lakeledger.llm.textblocks import (
 )
 
 RUN = 3
+#: Words that a notice may gain or lose inside; less than two runs, which keeps its order.
 DRIFT = 3
+#: Part of a template's runs that a notice must hold.
 COVERAGE = 0.75
 
 #: Phrases whose every occurrence counts, with the label that each gives.
@@ -34,7 +38,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: License notices as their stewards word them, by label.
+#: License notices as their stewards word them, by label. Each has 65 words at most, as the
+#: places found are the bits of a long.
 TEMPLATES = (
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
@@ -117,16 +122,11 @@ def scan_licences(documents: DataFrame) -> DataFrame:
              .withColumn("own", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("own"))))
     diagonals = votes.groupBy("row", "template", "label", "length",
                               (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count_distinct("place").alias("matched"), F.max("own").alias("own"))
-    order = Window.partitionBy("row", "template").orderBy("diagonal")
-    merged = (diagonals
-              .withColumn("opens", F.coalesce(
-                  F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True)).cast("int"))
-              .withColumn("span", F.sum("opens").over(order))
-              .groupBy("row", "template", "label", "length", "span")
-              .agg(F.sum("matched").alias("matched"), F.max("own").alias("own")))
-    covered = F.when(F.col("template").isNotNull(), F.least(
-        F.lit(1.0), F.col("matched") / (F.col("length") - RUN + 1))).otherwise(0.0)
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.max("own").alias("own"))
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, DRIFT)
+    merged = diagonals.withColumn("matched", F.bit_count(F.bit_or("places").over(near)))
+    covered = F.when(F.col("template").isNotNull(),
+                     F.col("matched") / (F.col("length") - RUN + 1)).otherwise(0.0)
     found = merged.withColumn("covered", covered).groupBy("row").agg(
         F.max("own").alias("own"), F.max("covered").alias("covered"),
         F.collect_set(F.when(F.col("covered") >= COVERAGE, F.col("label"))).alias("notices"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -169,6 +170,45 @@ def test_license_phrases_and_notices(spark, odd):
     assert licences.scan_licences(odd).count() == odd.count()
 
 
+def best_notice(text):
+    """Largest part of a notice's runs of words that stands in its order, by trying every place."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    best, labels = 0.0, set()
+    for label, notice in licences.TEMPLATES:
+        own = notice.split()
+        held = [(at - place, place) for at in range(len(words) - 2) for place in range(len(own) - 2)
+                if words[at:at + 3] == own[place:place + 3]]
+        for low, _ in held:
+            part = len({p for d, p in held if low <= d <= low + licences.DRIFT}) / (len(own) - 2)
+            best = max(best, part)
+            if part >= licences.COVERAGE:
+                labels.add(label)
+    return best, labels
+
+
+def test_notices_are_verified_against_every_place(spark):
+    pick = random.Random(5)
+    # Made-up texts: notices with words cut, added, repeated and moved.
+    texts = ["licensed under the " * 5, "apache license version 2 0 licensed under the",
+             "licensed under the GNU very general public license version 3"]
+    for _ in range(60):
+        words = " ".join(pick.choice(licences.TEMPLATES)[1] for _ in range(2)).split()
+        for _ in range(pick.randrange(6)):
+            a, b = sorted(pick.randrange(len(words)) for _ in range(2))
+            words = pick.choice([words[:a] + words[a + 1:], words[:a] + ["new"] + words[a:],
+                                 words[:b] + words[a:], words[b:] + words[:b]])
+        texts.append(" ".join(words))
+    got = licences.scan_licences(table(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    rows = {r.doc_id: r for r in got.collect()}
+    assert rows[0].labels == "" and rows[0].score < 0.5
+    for i, text in enumerate(texts):
+        score, labels = best_notice(text)
+        base = {x for phrase, x in licences.PHRASES.items()
+                if f" {phrase} " in f" {text.lower()} "}
+        assert rows[i].labels == ",".join(sorted(labels | base)), text
+        assert rows[i].score == pytest.approx(1.0 if base else score), text
+
+
 def sequences(text):
     return np.unique(language.byte_sequences(next(language.text_blocks(pa.array([text]))))[0],
                      return_counts=True)
