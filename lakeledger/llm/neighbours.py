@@ -62,6 +62,44 @@ def _unpack(binary: pa.Scalar, size: int = 0) -> np.ndarray:
     return values.reshape(-1, size) if size else values
 
 
+def query_blocks(blocks: DataFrame) -> DataFrame:
+    """The queries among the vectors of all blocks, packed into blocks as full as those.
+
+    Every block of queries meets all candidates, so few full ones move the fewest candidates.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                asked = np.frombuffer(batch.column("asked")[i].as_buffer(), dtype=bool)
+                yield from _packed(
+                    *(_unpack(batch.column(c)[i])[asked] for c in ("rows", "ids")),
+                    _unpack(batch.column("vectors")[i], batch.column("size")[i].as_py())[asked],
+                    asked[asked])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[np.ndarray, ...]]] = {}
+
+        def block(size: int) -> Iterator[pa.RecordBatch]:
+            rows, ids, vectors = (np.concatenate(x) for x in zip(*held.pop(size)))
+            return _packed(rows, ids, vectors, np.ones(len(rows), dtype=bool))
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                size = batch.column("size")[i].as_py()
+                part = (_unpack(batch.column("rows")[i]), _unpack(batch.column("ids")[i]),
+                        _unpack(batch.column("vectors")[i], size))
+                if size in held and sum(len(x[0]) for x in held[size]) + len(part[0]) > BLOCK:
+                    yield from block(size)
+                held.setdefault(size, []).append(part)
+        for size in list(held):
+            yield from block(size)
+
+    parts = stored(blocks.mapInArrow(ask, _FIELDS), "query-parts")
+    total = parts.agg(F.sum(F.octet_length("rows"))).first()[0] or 0
+    return parts.repartition(total // (8 * BLOCK) + 1, "block").mapInArrow(fill, _FIELDS)
+
+
 def _rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors, their 8-bit form and its scale, and the length of the rounding error."""
     largest = np.abs(vectors).max(axis=1, keepdims=True)
@@ -83,16 +121,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5,
     """
     blocks = vector_blocks(vectors, is_query, vector)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                asked = np.frombuffer(batch.column("asked")[i].as_buffer(), dtype=bool)
-                yield from _packed(
-                    *(_unpack(batch.column(c)[i])[asked] for c in ("rows", "ids")),
-                    _unpack(batch.column("vectors")[i], batch.column("size")[i].as_py())[asked],
-                    asked[asked])
-
-    queries = blocks.mapInArrow(ask, _FIELDS).select(
+    queries = query_blocks(blocks).select(
         "size", F.col("block").alias("query_block"), F.col("rows").alias("query_rows"),
         F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     cells = queries.join(blocks.select("block", "size"), "size").drop("size")
