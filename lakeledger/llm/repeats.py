@@ -203,51 +203,51 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = found.join(cores.select("core", (F.col("low") == F.col("high")).alias("equal")),
                         "core")
     shared = stored(shared, "shared-anchors")
-    whole = F.array("last", "first")
-    equal = shared.where("equal").select("text_key", "at", whole.alias("runs")).distinct()
-
     mixed = shared.where("not equal")
-    around = mixed.groupBy("core", "around").agg(
-        F.sum("copies").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("one"))
-    wanted = around.select("core", "around", "n", "one.*")
-    by_text = wanted.groupBy("text_key").agg(F.collect_list(
+    around = stored(mixed.groupBy("core", "around").agg(
+        F.sum("copies").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("one")),
+        "different-surroundings")
+    # Surroundings that occur again are repeated as a whole; the others stand at one known place.
+    again = mixed.join(around.where("n > 1").select("core", "around"), ["core", "around"], "semi")
+    whole = (shared.where("equal").select("text_key", "at", "first", "last")
+             .unionByName(again.select("text_key", "at", "first", "last")).distinct()
+             .select("text_key", "at", F.array("last", "first").alias("runs")))
+
+    by_text = around.select("core", "around", "n", "one.*").groupBy("text_key").agg(F.collect_list(
         F.struct("core", "around", "n", "at", "first", "last")).alias("wanted"))
     start = F.expr("cast(w.at - w.first + 1 as int)")
     size = F.expr(f"cast(w.first - w.last + {length} as int)")
     cut = stored(texts.select("text_key", F.encode("text", "UTF-8").alias("bytes"))
-           .join(by_text, "text_key").select("bytes", F.explode("wanted").alias("w"))
-           .select("w.*", F.substring("bytes", start, size).alias("content"))
+           .join(by_text, "text_key").select("text_key", "bytes", F.explode("wanted").alias("w"))
+           .select("text_key", "w.*", F.substring("bytes", start, size).alias("content"))
            .dropDuplicates(["core", "around"]), "surroundings")
     crowded = cut.groupBy("core").agg(F.count("*").alias("rows")).where(f"rows > {GROUP_LIMIT}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "core", GROUP_LIMIT):
-            first, last = table["first"].to_numpy(), table["last"].to_numpy()
-            marks = repeated_starts(table["core"].to_numpy(), first, last,
-                                    table["content"].to_pylist(), length)
-            for i in np.flatnonzero(table["n"].to_numpy() > 1):
-                marks[i, last[i]:first[i] + 1] = True
+            marks = repeated_starts(table["core"].to_numpy(), table["first"].to_numpy(),
+                                    table["last"].to_numpy(), table["content"].to_pylist(), length)
+            found = np.flatnonzero((table["n"].to_numpy() == 1) & marks.any(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [table["core"].combine_chunks(), table["around"].combine_chunks(),
-                 pa.array(_runs(marks), pa.list_(pa.int32()))], ["core", "around", "runs"])
+                [pa.array(table["text_key"].to_numpy()[found]),
+                 pa.array(table["at"].to_numpy()[found]),
+                 pa.array(_runs(marks[found]), pa.list_(pa.int32()))], ["text_key", "at", "runs"])
 
     compared = (cut.join(crowded, "core", "left_anti").repartition("core")
                 .sortWithinPartitions("core")
-                .mapInArrow(compare, "core long, around long, runs array<int>"))
+                .mapInArrow(compare, "text_key long, at int, runs array<int>"))
     strings = (cut.join(crowded, "core", "left_semi")
-               .select("core", "around", "n", "first", "content",
+               .select("core", "text_key", "at", "n", "first", "content",
                        F.explode(F.sequence("last", "first")).alias("before"))
                .withColumn("string", F.xxhash64(F.substring(
                    "content", F.expr("first - before + 1"), F.lit(length))))
-               .select("core", "around", "n", "before", "string"))
+               .select("core", "text_key", "at", "n", "before", "string"))
     often = strings.groupBy("core", "before", "string").agg(F.sum("n").alias("m")).where("m > 1")
-    counted = (strings.join(often, ["core", "before", "string"]).groupBy("core", "around")
+    counted = (strings.where("n = 1").join(often, ["core", "before", "string"], "semi")
+               .groupBy("text_key", "at")
                .agg(F.flatten(F.collect_list(F.array("before", "before"))).alias("runs")))
-    differing = (mixed.join(compared.unionByName(counted).where("size(runs) > 0"),
-                            ["core", "around"])
-                 .select("text_key", "at", "runs").distinct())
     spans = F.transform("runs", lambda before: F.col("at") - before)
-    return (equal.unionByName(differing).select("text_key", spans.alias("spans"))
+    return (whole.unionByName(compared).unionByName(counted).select("text_key", spans.alias("spans"))
             .groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
