@@ -42,7 +42,8 @@ GROUP_LIMIT = 20_000
 #: Columns added for a while to the user's own.
 KEY, SPANS = "_repeats_key", "_repeats_spans"
 
-ANCHOR_FIELDS = "text_key long, core long, around long, at int, first int, last int, copies long"
+ANCHOR_FIELDS = ("text_key long, core long, around long, at array<int>, first int, last int, "
+                 "n long")
 
 
 def window(length: int) -> int:
@@ -95,8 +96,9 @@ def find_anchors(block: TextBlock, length: int = LENGTH) -> tuple[np.ndarray, ..
 def anchors(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Anchors of ``texts(text_key, text)``: hashes of the common core and of everything around.
 
-    ``first`` and ``last`` are how many bytes before the anchor its strings start. Equal texts
-    of a batch are scanned once and counted in ``copies``.
+    ``first`` and ``last`` are how many bytes before the anchor its strings start. Surroundings that
+    a text repeats, such as one line over and over, make one row with all places in ``at``. Equal
+    texts of a batch are scanned once; ``n`` counts the places in all of them.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,18 +109,26 @@ def anchors(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             for block in text_blocks(batch.column("text").take(pa.array(rows))):
                 row, place, first, last = find_anchors(block, length)
                 raw = block.data.tobytes()
-                cores = [digest(raw[p:p + core]) for p in place.tolist()]
-                around = [digest(raw[a:b]) for a, b in
-                          zip(first.tolist(), (last + length).tolist())]
+                cores = np.array([digest(raw[p:p + core]) for p in place.tolist()], dtype=np.uint64)
+                around = np.array([digest(raw[a:b]) for a, b in
+                                   zip(first.tolist(), (last + length).tolist())], dtype=np.uint64)
+                order = np.lexsort((place, around, cores, row))
+                row, place, first, last, cores, around = (
+                    x[order] for x in (row, place, first, last, cores, around))
+                opens = np.flatnonzero(np.concatenate([np.ones(min(1, len(row)), dtype=bool), (
+                    (row[1:] != row[:-1]) | (cores[1:] != cores[:-1])
+                    | (around[1:] != around[:-1]))]))
+                cuts = np.append(opens, len(row))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[block.first + row]),
-                    pa.array(np.array(cores, dtype=np.uint64).view(np.int64)),
-                    pa.array(np.array(around, dtype=np.uint64).view(np.int64)),
-                    pa.array((place - block.offsets[row]).astype(np.int32)),
-                    pa.array((place - first).astype(np.int32)),
-                    pa.array((place - last).astype(np.int32)),
-                    pa.array(copies[block.first + row]),
-                ], ["text_key", "core", "around", "at", "first", "last", "copies"])
+                    pa.array(keys[block.first + row[opens]]),
+                    pa.array(cores[opens].view(np.int64)),
+                    pa.array(around[opens].view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(
+                        (place - block.offsets[row]).astype(np.int32))),
+                    pa.array((place - first)[opens].astype(np.int32)),
+                    pa.array((place - last)[opens].astype(np.int32)),
+                    pa.array(copies[block.first + row[opens]] * np.diff(cuts)),
+                ], ["text_key", "core", "around", "at", "first", "last", "n"])
 
     return texts.mapInArrow(scan, ANCHOR_FIELDS)
 
@@ -198,20 +208,22 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     string starts, counted from the start of the text.
     """
     found = stored(anchors(texts, length), "anchors")
-    cores = found.groupBy("core").agg(F.sum("copies").alias("n"), F.min("around").alias("low"),
+    cores = found.groupBy("core").agg(F.sum("n").alias("n"), F.min("around").alias("low"),
                                       F.max("around").alias("high")).where("n > 1")
     shared = found.join(cores.select("core", (F.col("low") == F.col("high")).alias("equal")),
                         "core")
     shared = stored(shared, "shared-anchors")
     mixed = shared.where("not equal")
     around = stored(mixed.groupBy("core", "around").agg(
-        F.sum("copies").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("one")),
+        F.sum("n").alias("n"), F.min(F.struct(
+            "text_key", F.col("at")[0].alias("at"), "first", "last")).alias("one")),
         "different-surroundings")
     # Surroundings that occur again are repeated as a whole; the others stand at one known place.
     again = mixed.join(around.where("n > 1").select("core", "around"), ["core", "around"], "semi")
     whole = (shared.where("equal").select("text_key", "at", "first", "last")
              .unionByName(again.select("text_key", "at", "first", "last")).distinct()
-             .select("text_key", "at", F.array("last", "first").alias("runs")))
+             .select("text_key", F.flatten(F.transform("at", lambda at: F.array(
+                 at - F.col("last"), at - F.col("first")))).alias("spans")))
 
     by_text = around.select("core", "around", "n", "one.*").groupBy("text_key").agg(F.collect_list(
         F.struct("core", "around", "n", "at", "first", "last")).alias("wanted"))
@@ -247,8 +259,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                .groupBy("text_key", "at")
                .agg(F.flatten(F.collect_list(F.array("before", "before"))).alias("runs")))
     spans = F.transform("runs", lambda before: F.col("at") - before)
-    return (whole.unionByName(compared).unionByName(counted).select("text_key", spans.alias("spans"))
-            .groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    single = compared.unionByName(counted).select("text_key", spans.alias("spans"))
+    return (whole.unionByName(single).groupBy("text_key")
+            .agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def cut_text(raw: bytes, spans: np.ndarray, length: int = LENGTH

@@ -71,6 +71,16 @@ def test_repeated_strings_are_cut_like_brute_force(spark, odd):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_lines_repeated_within_a_text_make_one_row(spark):
+    line = prose(12, 90) + "\n"
+    texts = [line * 200, prose(13, 90) + line * 3, prose(14, 90)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "text_key long, text string")
+    found = repeats.anchors(rows).where("text_key = 0").collect()
+    assert sum(r.n for r in found) > 10 * len(found)
+    left = {r.text_key: bytes(r.kept).decode() for r in repeats.remove_repeats(rows).collect()}
+    assert left == {0: "", 1: texts[1][:-3 * len(line)], 2: texts[2]}
+
+
 def test_crowded_anchors_are_counted_string_by_string(spark, monkeypatch):
     shared = prose(11, 70)
     rows = table(spark, [(i, prose(100 + i, 30) + " " + shared + " " + prose(200 + i, 30), "a")
