@@ -9,6 +9,7 @@ warehouse, later jobs read the published tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 
@@ -31,6 +32,7 @@ from .plans import (
     repair,
     reports,
     timelines,
+    withdrawal,
 )
 from .plans.incremental import IncrementalLoader
 from .plans.lakehouse import Lakehouse
@@ -434,6 +436,22 @@ def attribute_orders_to_sessions(spark: SparkSession, folder: str) -> DataFrame:
                                                   _staged(spark, folder, "events"))
 
 
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Site sessions that filled a cart without a purchase, for reminders."""
+    tables = _tables(spark, folder)
+    return timelines.abandoned_carts(_staged(spark, folder, "events"), _staged(spark, folder, "orders"),
+                                     tables["dim_customer"], tables["dim_product"])
+
+
+def withdraw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the deliveries of November 2025 out again, on a branch of the built warehouse."""
+    lake = _lakehouse(spark, folder)
+    lake.tables()
+    return withdrawal.withdraw_deliveries(
+        lake.branch(fresh_work_path(spark, "withdrawn"), with_staging=True),
+        dt.datetime(2025, 11, 1), dt.datetime(2025, 12, 1))
+
+
 def segment_revenue_as_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue by the customer's segment when ordering, and by that of today."""
     return timelines.segment_revenue_as_ordered(_staged(spark, folder, "orders"),

@@ -260,11 +260,16 @@ class Lakehouse:
         if not self.current_paths():
             self.build()
 
-    def branch(self, root: str) -> "Lakehouse":
-        """A new warehouse that starts from this one's current tables, without copying them."""
+    def branch(self, root: str, with_staging: bool = False) -> "Lakehouse":
+        """A new warehouse that starts from this one's current tables, without copying them.
+
+        With ``with_staging`` it starts from this one's staging tables, too.
+        """
         other = Lakehouse(self.spark, self.source, root)
         other.commit([(name, folder, None, "branch", None, None, None)
                       for name, folders in self.current_paths().items() for folder in folders])
+        if with_staging:
+            other.publish_staging(dict(self.staging_state()))
         return other
 
     def write_empty(self, folder: str, name: str) -> None:

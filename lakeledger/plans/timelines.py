@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import page_path
-from ..operators.asof import last_before
+from ..functions import page_path, validate_email
+from ..operators.asof import first_after, last_before
 from ..operators.latest import latest_per_key
 from ..operators.sessions import sessionize
 from ..schemas import DELIVERY_ORDER
@@ -39,6 +39,40 @@ def attribute_orders_to_sessions(stg_orders: DataFrame, stg_events: DataFrame) -
         .alias("minutes_since"))
 
 
+PRODUCT_FOLDER = "/product/"
+
+
+def abandoned_carts(stg_events: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame,
+                    dim_product: DataFrame) -> DataFrame:
+    """Known customers' site sessions that filled a cart and ended without a purchase.
+
+    ``product_ids`` are the known products whose pages the session added from, in text order.
+    ``next_order_at`` is the customer's first order after the session's last event. An email that is
+    not well formed is NULL.
+    """
+    events = timed_events(stg_events, "user_id", "event_type", "page_visited").where(
+        "user_id is not null")
+    page, added = page_path("page_visited"), F.col("event_type") == "add_to_cart"
+    product = F.when(added & page.startswith(PRODUCT_FOLDER),
+                     F.substr(page, F.lit(len(PRODUCT_FOLDER) + 1)))
+    # Reduced to one row per session and product first: an automated account's session can be long.
+    parts = (sessionize(events, "user_id", "event_date").withColumn("product_id", product)
+             .groupBy("user_id", "session_start", "product_id")
+             .agg(F.max("event_date").alias("last_event"), F.count_if(added).alias("added"),
+                  F.count_if(F.col("event_type") == "purchase").alias("bought")))
+    known = dim_product.select("product_id", F.col("product_id").alias("known"))
+    carts = (parts.join(known, "product_id", "left").groupBy("user_id", "session_start")
+             .agg(F.max("last_event").alias("last_event"), F.sum("added").alias("added"),
+                  F.sum("bought").alias("bought"),
+                  F.sort_array(F.collect_list("known")).alias("product_ids"))
+             .where("added > 0 and bought = 0").withColumnRenamed("user_id", "customer_id")
+             .join(dim_customer.select("customer_id", "email"), "customer_id"))
+    orders = current_orders(stg_orders, "customer_id", "order_date").drop("order_id")
+    return first_after(carts, orders, "customer_id", "last_event", "order_date", "next").select(
+        "customer_id", "session_start", F.when(validate_email("email"), F.col("email")).alias("email"),
+        "product_ids", F.col("next.order_date").alias("next_order_at"))
+
+
 def segment_revenue_as_ordered(stg_orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Monthly orders and revenue by the customer's segment when ordering, and by that of today.
 

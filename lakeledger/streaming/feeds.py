@@ -33,7 +33,7 @@ from ..operators.quality import check_row_rules, summarize_rejects
 from ..operators.sessions import sessions
 from ..plans import star
 from ..plans.staging import SPECS, stage_frame
-from ..schemas import RAW_SCHEMAS
+from ..schemas import DELIVERY_ORDER, RAW_SCHEMAS
 from ..session import child_names, path_exists
 
 
@@ -45,13 +45,22 @@ def delivery_stream(spark: SparkSession, feed: str, dataset: str,
             .parquet(feed))
 
 
-def run_available(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append") -> None:
-    """Process everything available in the feed, then stop (restartable)."""
+def run_available(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append",
+                  stop_after: int | None = None) -> None:
+    """Process everything available in the feed, then stop (restartable).
+
+    ``stop_after`` stops sooner, once that many micro-batches are finished, whatever the next one is
+    doing; the next run on the same checkpoint goes on from there.
+    """
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .foreachBatch(sink)
              .trigger(availableNow=True)
              .start())
+    if stop_after is not None:
+        while not query.awaitTermination(0.1):
+            if len(query.recentProgress) >= stop_after:
+                query.stop()
     query.awaitTermination()
 
 
@@ -133,6 +142,32 @@ def orders_current_state(spark: SparkSession, feed: str, root: str,
     return current_state(spark, root, "orders")
 
 
+def orders_with_deliveries(spark: SparkSession, feed: str, root: str, files_per_trigger: int = 1,
+                           stop_after: int | None = None) -> DataFrame:
+    """Current state of every order and ``rows_seen``, the rows that the feed delivered for it.
+
+    Each micro-batch logs both per order under its own id. A batch that was cut off is written anew by
+    the next run, so every delivered row counts once however often the stream stops. The current
+    table is written under ``root/current`` and returned.
+    """
+    staged = stage_frame(delivery_stream(spark, feed, "orders", files_per_trigger), SPECS["orders"])
+    columns = [c for c in staged.columns if c != "order_id"]
+    latest = F.struct(*DELIVERY_ORDER, *[c for c in columns if c not in DELIVERY_ORDER])
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.where("order_id is not null").groupBy("order_id").agg(
+            F.max(latest).alias("latest"), F.count(F.lit(1)).alias("rows_seen"))
+
+    run_available(staged, f"{root}/_checkpoint", batch_writer(f"{root}/changes", count),
+                  stop_after=stop_after)
+    log = _read_log(spark, f"{root}/changes", count(_staged_empty(spark, "orders")))
+    state = log.groupBy("order_id").agg(F.max("latest").alias("latest"),
+                                        F.sum("rows_seen").alias("rows_seen"))
+    state.select("order_id", *[f"latest.{c}" for c in columns], "rows_seen").write.mode(
+        "overwrite").parquet(f"{root}/current")
+    return spark.read.parquet(f"{root}/current")
+
+
 def revenue_by_hour(spark: SparkSession, feed: str, root: str,
                     files_per_trigger: int = 1) -> DataFrame:
     """Orders and revenue per hour of order time, each order counted once as last delivered."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
 from lakeledger.schemas import RAW_SCHEMAS
@@ -76,3 +77,22 @@ def test_event_counts_count_late_and_repeated_rows_once(spark, scratch):
     assert got == {(dt.datetime(2024, 3, 1, 10), "view"): 2,
                    (dt.datetime(2024, 4, 20, 9), "view"): 1,
                    (dt.datetime(2024, 3, 25, 10), "view"): 1}
+
+
+def test_every_delivered_row_counts_once_across_a_stop(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    for day in range(6):
+        _deliver(spark, feed, f"d{day}", [
+            _order("O1", f"day {day}", "10.00", day, 1), _order("O1", f"day {day}", "10.00", day, 1),
+            _order(f"N{day}", "Pending", "$5.00", day, 2), _order(None, "Pending", "1", day, 3)])
+    part = feeds.orders_with_deliveries(spark, f"{feed}/*", root, stop_after=2).collect()
+    assert 4 <= sum(r.rows_seen for r in part) <= 18
+    # A copy without the last commit is what a stop at the end of a micro-batch leaves:
+    # its rows are written, but the stream does not know it.
+    last = max(int(n) for n in os.listdir(f"{root}/_checkpoint/commits") if n.isdigit())
+    stopped = os.path.join(scratch, "stopped")
+    shutil.copytree(root, stopped, ignore=lambda folder, names: [
+        n for n in names if folder.endswith("/commits") and n in (f"{last}", f".{last}.crc")])
+    state = {r.order_id: (r.order_status, r.rows_seen)
+             for r in feeds.orders_with_deliveries(spark, f"{feed}/*", stopped).collect()}
+    assert state == {"O1": ("day 5", 12)} | {f"N{day}": ("Pending", 1) for day in range(6)}

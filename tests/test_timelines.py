@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
-from lakeledger.operators.asof import last_before
+from lakeledger.operators.asof import first_after, last_before
 from lakeledger.plans import deliveries, timelines
 
 LANDING = ["ingested_at", "src_file", "src_line"]
@@ -215,3 +215,51 @@ def test_every_delivered_row_is_accounted_for(spark, tiny):
                 "delivered", "repeated", "no_key", "superseded", "in_warehouse"))
         files += len(want)
     assert files > 10 and all(r[0] == sum(r[1:]) for r in got.values())
+
+
+def test_next_event_after_each_row(spark):
+    pick = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    events = [(pick.choice("abc"), start + dt.timedelta(hours=pick.randrange(400)), i)
+              for i in range(60)]
+    rows = [(i, pick.choice(["a", "b", "c", "d", None]), start + dt.timedelta(
+        hours=pick.randrange(400))) for i in range(150)] + [(999, "a", None)]
+    rows += [(1000 + i, k, at) for k, at, i in events]      # at the very time of an event
+    got = first_after(spark.createDataFrame(rows, "id int, k string, t timestamp_ntz"),
+                      spark.createDataFrame(events, "k string, at timestamp_ntz, n int"),
+                      "k", "t", "at", "e").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        later = [(at, n) for k, at, n in events if k == r.k and r.t is not None and at > r.t]
+        assert (tuple(r.e) if r.e else None) == min(later, default=None)
+
+
+def test_abandoned_carts_equal_a_plain_search(spark, tiny, orders):
+    emails = {r.customer_id: r.email for r in jobs.dim_customer(spark, tiny).collect()}
+    valid = {r.email for r in jobs.stage_customers(spark, tiny).collect() if r.email_valid}
+    products = {r.product_id for r in jobs.dim_product(spark, tiny).collect()}
+    bought_at, timeline = defaultdict(list), defaultdict(list)
+    for o in _latest(orders, "order_id").values():
+        if o.order_date:
+            bought_at[o.customer_id].append(o.order_date)
+    for e in _latest(jobs.stage_events(spark, tiny).collect(), "event_id").values():
+        if e.user_id and e.event_date:
+            timeline[e.user_id].append(e)
+    want = {}
+    for user, events in timeline.items():
+        visits = []
+        for e in sorted(events, key=lambda e: e.event_date):
+            if not visits or e.event_date - visits[-1][-1].event_date > dt.timedelta(minutes=30):
+                visits.append([])
+            visits[-1].append(e)
+        for visit in visits:
+            kinds = {e.event_type for e in visit}
+            if user not in emails or "add_to_cart" not in kinds or "purchase" in kinds:
+                continue
+            pages = {(e.page_visited or "").split("?")[0] for e in visit if e.event_type == "add_to_cart"}
+            after = [at for at in bought_at[user] if at > visit[-1].event_date]
+            want[user, visit[0].event_date] = (
+                emails[user] if emails[user] in valid else None,
+                sorted(p for p in products if f"/product/{p}" in pages), min(after, default=None))
+    got = {tuple(r[:2]): tuple(r[2:]) for r in jobs.abandoned_carts(spark, tiny).collect()}
+    assert got == want and any(row[1] and row[2] for row in want.values())
