@@ -8,6 +8,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeledger.functions import (
     calendar_columns,
@@ -179,3 +180,11 @@ def test_clean_dates_matches_python_on_all_delivered_texts(spark, data_root):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = {r.s: r.p for r in df.select("s", clean_dates("s").alias("p")).collect()}
     assert got == {t: _python_parse(t) for t in texts}
+
+
+def test_date_parsing_stays_small_enough_to_be_compiled(spark, capsys):
+    """The JVM only interprets methods above 8,000 bytes, which is many times slower."""
+    texts = spark.range(10).select(F.col("id").cast("string").alias("d"))
+    texts.select(clean_dates("d").alias("parsed")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
