@@ -7,12 +7,13 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lakeledger.operators.graph import connected_components
 from lakeledger.operators.keys import assign_surrogate_keys, running_total_before
 from lakeledger.operators.latest import latest_per_key
-from lakeledger.operators.pairs import co_occurrence
+from lakeledger.operators.pairs import co_occurrence, count_block
 from lakeledger.operators.quality import check_duplicates, check_row_rules, rejected_sample
 from lakeledger.operators.sessions import sessions
 from lakeledger.operators.sketches import heavy_hitters
@@ -122,6 +123,21 @@ def test_co_occurrence_with_hot_baskets(spark):
     assert got == _brute_pairs(pairs, 2)
 
 
+def test_pairs_of_a_block_are_counted_in_pieces(monkeypatch):
+    """However few pairs a task may list at once, each pair is counted whole."""
+    rng = random.Random(6)
+    baskets = {b: sorted(rng.sample(range(60), rng.randint(2, 40))) for b in range(25)}
+    table = pa.table({"own": pa.array([[i for i in x if i % 2] for x in baskets.values()],
+                                      pa.list_(pa.int32())),
+                      "items": pa.array(list(baskets.values()), pa.list_(pa.int32()))})
+    monkeypatch.setattr("lakeledger.operators.pairs.PIECE_PAIRS", 50)
+    pieces = list(count_block(table, 3))
+    got = {(r["a"], r["c"]): r["shared"] for piece in pieces for r in piece.to_pylist()}
+    want = _brute_pairs([(b, i) for b, x in baskets.items() for i in x], 3)
+    assert len(pieces) > 5 and sum(piece.num_rows for piece in pieces) == len(got)
+    assert got == {pair: n for pair, n in want.items() if pair[0] % 2}
+
+
 def test_connected_components_match_union_find(spark):
     links = [("a", "e1"), ("b", "e1"), ("b", "p1"), ("c", "p1"), ("d", "p2"), ("e", "p3"),
              ("f", "p3"), ("g", "e9"), ("c", "e5"), ("h", "e5")]
