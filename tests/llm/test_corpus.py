@@ -90,6 +90,18 @@ def test_crowded_anchors_are_counted_string_by_string(spark, monkeypatch):
     assert usual == {r.doc_id: r.kept_sha256 for r in repeats.remove_repeats(rows).collect()}
 
 
+def test_only_surroundings_that_nearly_agree_are_taken_apart(spark):
+    # Made-up texts around one anchor, of which only the last two share strings.
+    texts = [bytes([65 + i]) * 255 + b"x" * 145 + bytes([97 + i]) * 255 for i in range(6)]
+    texts += [b"1" + b"same" * 163 + b"2", b"3" + b"same" * 163 + b"4"]
+    rows = spark.createDataFrame([(7, i, i, 1, 255, 255, 0, bytearray(t)) for i, t in enumerate(texts)],
+                                 "core long, around long, text_key long, n long, at int, first int, "
+                                 "last int, content binary")
+    found = repeats.candidate_strings(rows, 400).collect()
+    assert {r.text_key for r in found} == {6, 7}
+    assert len({(r.text_key, r.before) for r in found}) == len(found) > 400
+
+
 def test_near_duplicates_match_all_pairs(spark, odd):
     got = simhash.near_duplicates(odd).collect()
     prints = sorted({simhash.fingerprint(r.text) for r in odd.select("text").collect()})
