@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from lakeledger.operators import scores
 from lakeledger.operators.graph import connected_components
 from lakeledger.operators.keys import assign_surrogate_keys, running_total_before
 from lakeledger.operators.latest import latest_per_key
@@ -211,3 +212,36 @@ def test_customer_history_splits_hot_customer(spark):
                      "customer_name", "email", "phone", "registration_date",
                      "customer_segment"))
     assert got == sorted(map(tuple, plain.collect()))
+
+
+def test_best_others_add_up_inside_the_tasks(spark, monkeypatch):
+    pick = random.Random(3)
+    baskets = {b: set(pick.sample(range(1, 60), pick.choice((1, 2, 9, 40)))) for b in range(50)}
+    weights = {(a, c): pick.randrange(1, 4) for a in range(1, 60) for c in range(a + 1, 60)
+               if pick.random() < 0.4}
+    weights |= {(c, a): w for (a, c), w in weights.items()}
+    want = set()
+    for basket, items in baskets.items():
+        score = Counter()
+        for (a, c), w in weights.items():
+            if a in items and c not in items:
+                score[c] += w
+        ranked = sorted(score.items(), key=lambda x: (-x[1], x[0]))[:5]
+        want |= {(basket, item, n, i) for i, (item, n) in enumerate(ranked, 1)}
+    held = spark.createDataFrame([(b, i) for b, items in baskets.items() for i in items],
+                                 "basket long, item int")
+    pairs = spark.createDataFrame([(a, c, w) for (a, c), w in weights.items()],
+                                  "item int, other int, weight long")
+    got = scores.best_others(held, pairs, 5)
+    assert {tuple(r) for r in got.collect()} == want
+    # The addends must not become rows: no join, and several blocks and chunks give the same.
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(scores, "CHUNK_ITEMS", 200)
+    monkeypatch.setattr(scores, "BLOCK_WEIGHTS", 100)
+    assert {tuple(r) for r in scores.best_others(held, pairs, 5).collect()} == want
+    table = pa.table({"item": [a for a, _ in weights], "other": [c for _, c in weights],
+                      "weight": list(weights.values())})
+    lists = pa.table({"basket": list(baskets), "items": [sorted(x) for x in baskets.values()]})
+    whole = scores.best_in_block(table, lists, 1, 5).to_pylist()
+    monkeypatch.setattr(scores, "PIECE", 90)
+    assert scores.best_in_block(table, lists, 1, 5).to_pylist() == whole
