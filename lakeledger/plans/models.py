@@ -39,7 +39,7 @@ def _orders_by_customer(tables: dict[str, DataFrame], until: dt.date | None = No
 
 
 def _clickstream_features(stg_events: DataFrame, until: dt.datetime | None = None) -> DataFrame:
-    events = timed_events(stg_events, "user_id", "page_visited", "event_type").where(
+    events = timed_events(stg_events, "user_id", "event_type").where(
         F.col("user_id").isNotNull())
     if until is not None:
         events = events.where(F.col("event_date") <= F.lit(until).cast("timestamp_ntz"))
@@ -48,7 +48,8 @@ def _clickstream_features(stg_events: DataFrame, until: dt.datetime | None = Non
         F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchase_events"),
         F.count(F.when(F.col("event_type") == "view", 1)).alias("view_events"),
         F.max("event_date").alias("last_event_at"))
-    visits = (sessions(events).groupBy(F.col("user_id").alias("customer_id"))
+    # No feature counts pages, so their addresses, which can be long, are neither read nor shuffled.
+    visits = (sessions(events, page="event_type").groupBy(F.col("user_id").alias("customer_id"))
               .agg(F.count(F.lit(1)).alias("sessions")))
     return per_user.join(visits, "customer_id", "left")
 

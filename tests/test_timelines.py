@@ -157,6 +157,11 @@ def test_recommendations_equal_a_plain_count(spark, tiny, orders):
     assert {tuple(r) for r in jobs.recommend_products(spark, tiny).collect()} == want and want
 
 
+def test_customer_features_do_not_read_page_addresses(spark, tiny):
+    plan = jobs.customer_features(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "event_type" in plan and "page_visited" not in plan
+
+
 def test_customers_are_counted_once_per_period(spark, tiny, orders):
     customers = {r.customer_id for r in jobs.dim_customer(spark, tiny).collect()}
     want = defaultdict(set)
