@@ -7,9 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lakeledger.plans import checks, reports
-from lakeledger.plans.incremental import IncrementalLoader, Interrupted
+from lakeledger.plans.incremental import IncrementalLoader, Interrupted, upsert
 from lakeledger.plans.lakehouse import Lakehouse
 
 LOAD_TS = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -205,6 +206,30 @@ def test_incremental_load_from_staging_tables_matches(spark, lake, tiny, tmp_pat
     assert _state(reused) == _state(fresh)
 
 
+def test_upsert_works_each_delivered_row_out_once(spark):
+    day = dt.date(2024, 5, 2)
+    at = dt.datetime(2024, 5, 2, 3)
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        worked_out.add(1)
+        return name.upper()
+
+    target = spark.createDataFrame(
+        [("a", 7, "OLD", dt.datetime(2024, 4, 1), "2024-04"), ("z", 8, "Z", dt.datetime(2024, 4, 1), "2024-04")],
+        "k string, sk long, name string, created_at timestamp_ntz, _part string")
+    rows = spark.createDataFrame([(k, k, at, "f", i, day) for i, k in enumerate("abcd")],
+                                 "k string, name string, ingested_at timestamp_ntz, src_file string, "
+                                 "src_line long, _day date").withColumn("name", F.udf(count)("name"))
+    changed, touched, _, per_day = upsert(
+        target, rows, "k", "sk", F.create_map(F.lit(day), F.lit(at).cast("timestamp_ntz")), "created")
+    got = {r.k: (r.sk, r.name, r._part) for r in changed.collect()}
+    assert got == {"a": (7, "A", "2024-04"), "z": (8, "Z", "2024-04"), "b": (9, "B", "2024-05"),
+                   "c": (10, "C", "2024-05"), "d": (11, "D", "2024-05")}
+    assert touched == {"2024-04", "2024-05"} and per_day == {day: (3, 1)}
+    assert worked_out.value == 4
+
+
 def test_payment_reconciliation(lake):
     from lakeledger.plans.deliveries import payment_reconciliation
 
