@@ -23,6 +23,8 @@ from lakeledger.functions import (
     row_hash,
     validate_email,
 )
+from lakeledger.plans.staging import SPECS, stage_frame
+from lakeledger.schemas import RAW_SCHEMAS
 
 DATE_CASES = [
     ("2024-3-5", dt.datetime(2024, 3, 5)),
@@ -188,3 +190,11 @@ def test_date_parsing_stays_small_enough_to_be_compiled(spark, capsys):
     texts.select(clean_dates("d").alias("parsed")).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_staging_cleans_each_text_once_however_often_rounding_refers_to_it(spark, capsys):
+    for dataset, text, times in (("events", "regexp_replace(duration_seconds", 2),
+                                 ("orders", "translate(total_amount", 2)):
+        stage_frame(spark.createDataFrame([], RAW_SCHEMAS[dataset]), SPECS[dataset]).explain("extended")
+        plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical")[0]
+        assert 1 <= plan.count(text) <= times      # once to test the text, once to read the number
