@@ -83,6 +83,17 @@ def _brute_sessions(events, gap):
     return {(s["user"], s["start"]): (s["end"], s["n"], len(s["pages"]), s["buy"]) for s in out}
 
 
+def test_rows_without_issues_are_dropped_before_issues_are_spelled_out(spark, capsys):
+    # made-up rows
+    df = spark.createDataFrame([("a", 1.0), (None, -2.0), ("c", None)], "id string, amount double")
+    found = check_row_rules(df, "t", "id", ["id"], {"amount": (0, None)})
+    assert sorted((r.check_name, r.column_name) for r in found.collect()) == [
+        ("missing_values", "id"), ("value_range", "amount")]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Filter" in plan[plan.index("Generate"):]
+
+
 def test_sessions_match_brute_force(spark):
     rng = random.Random(11)
     base = dt.datetime(2024, 3, 1, 23, 0)
